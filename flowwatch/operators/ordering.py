@@ -66,11 +66,12 @@ def number_rows(df: DataFrame, key: str | Sequence[str], order: Sequence[str | C
 
 
 def chunked(df: DataFrame, key: str | Sequence[str], chunk_rows: int = DEFAULT_CHUNK_ROWS,
-            seq_col: str = SEQ) -> DataFrame:
-    """Cut each key's sequence into chunks of `chunk_rows` rows, partitioned by (key, chunk)."""
+            seq_col: str = SEQ, repartition: bool = True) -> DataFrame:
+    """Cut each key's sequence into chunks of `chunk_rows` rows, partitioned by (key, chunk)
+    unless the next step shuffles by (key, chunk) anyway."""
     keys = _keys(key)
-    return (df.withColumn(CHUNK, F.floor((F.col(seq_col) - 1) / F.lit(chunk_rows)))
-            .repartition(*keys, CHUNK))
+    out = df.withColumn(CHUNK, F.floor((F.col(seq_col) - 1) / F.lit(chunk_rows)))
+    return out.repartition(*keys, CHUNK) if repartition else out
 
 
 def chunk_window(key: str | Sequence[str], seq_col: str = SEQ) -> Window:
