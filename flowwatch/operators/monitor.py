@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowwatch.functions.labels import is_attack
 from flowwatch.functions.numeric import pct
-from flowwatch.session import checkpoint_dir
+from flowwatch.session import checkpoint_dir, ship_package
 from flowwatch.operators.ordering import (
     CHUNK, DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS, SEQ, chunk_window, chunked, key_totals,
     number_rows, previous_values, running_sums, time_bucket)
@@ -170,6 +170,7 @@ def health_score(ordered: DataFrame) -> DataFrame:
     (a, lo, hi); a device's few chunk maps are chained to give every chunk its start value; then
     every chunk folds its own rows in parallel.
     """
+    ship_package(ordered.sparkSession)
     steps = ordered.withColumn("_step", _health_step())
     big = F.lit(10 ** 15).cast("long")
     init = F.struct(F.lit(0).cast("long").alias("a"), (-big).alias("lo"), big.alias("hi"))
@@ -244,6 +245,7 @@ def report_gate(ordered: DataFrame, min_confidence: float = REPORT_MIN_CONFIDENC
     in practice the walk resynchronises within a chunk, so two rounds are typical.
     """
     checkpoint_dir(ordered.sparkSession)
+    ship_package(ordered.sparkSession)
     cands = (ordered.filter(is_attack(F.col("predicted_label"))
                             & (F.col("confidence") >= F.lit(min_confidence)))
              .select(DEVICE, CHUNK, SEQ, "detection_id", F.col("predicted_label").alias("label"),

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowwatch.session import ship_package
+
 DEFAULT_PROFILE = "DDoS"
 PROMPT_MAX_WORDS = 130
 
@@ -89,6 +91,7 @@ def generate_reports(alerts: DataFrame, profiles: DataFrame,
     driver. Output: device_id, report_no, detection_id, attack_type, confidence_pct, report,
     source ('generator' or 'playbook').
     """
+    ship_package(alerts.sparkSession)
     staged = with_profiles(alerts, profiles).select(
         "device_id", "report_no", "detection_id", F.col("label").alias("attack_type"),
         F.round(F.col("confidence") * 100.0, 1).alias("confidence_pct"),

@@ -77,3 +77,27 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the flowwatch package importable by Python workers on every executor.
+
+    Operators that run Python on executors (model scoring, ordered folds, report generation)
+    call this once per application; the package is zipped and added with ``addPyFile``, which
+    Spark distributes to the executors. Installing the package on the executors works too.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="flowwatch-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "flowwatch"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="flowwatch")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
