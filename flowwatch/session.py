@@ -101,3 +101,10 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="flowwatch")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder on the session's file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
