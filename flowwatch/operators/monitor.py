@@ -141,7 +141,7 @@ def _compose_chunk_prefix(pdf: pd.DataFrame) -> pd.DataFrame:
     A chunk map (a, lo, hi) sends a start value x to min(hi, max(lo, x + a)).
     """
     pdf = pdf.sort_values(CHUNK)
-    h = HEALTH_START
+    h = int(pdf["_dev_start"].iloc[0])
     starts = []
     for a, lo, hi in zip(pdf["a"].tolist(), pdf["lo"].tolist(), pdf["hi"].tolist()):
         starts.append(h)
@@ -163,12 +163,13 @@ def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
                          "_ts_us": pdf["_ts_us"].to_numpy(), "_tenths": out})
 
 
-def health_score(ordered: DataFrame) -> DataFrame:
+def health_score(ordered: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Per-detection health (start 100, -1.5 per attack, +0.4 per Normal, clamped every step).
 
     Computed in integer tenths. Each chunk is reduced on the JVM to the composed clamp map
     (a, lo, hi); a device's few chunk maps are chained to give every chunk its start value; then
-    every chunk folds its own rows in parallel.
+    every chunk folds its own rows in parallel. `start` optionally gives a device's health in
+    tenths before its first row (device_id, start_tenths), to continue an earlier run.
     """
     ship_package(ordered.sparkSession)
     steps = ordered.withColumn("_step", _health_step())
@@ -181,6 +182,12 @@ def health_score(ordered: DataFrame) -> DataFrame:
                                                      _clamp(acc["hi"] + x["_step"]).alias("hi")))
                  .alias("m"))
             .select(DEVICE, CHUNK, "m.a", "m.lo", "m.hi"))
+    if start is None:
+        maps = maps.withColumn("_dev_start", F.lit(HEALTH_START).cast("long"))
+    else:
+        maps = (maps.join(start.select(DEVICE, F.col("start_tenths").alias("_dev_start")),
+                          DEVICE, "left")
+                .withColumn("_dev_start", F.coalesce("_dev_start", F.lit(HEALTH_START).cast("long"))))
     starts = maps.groupBy(DEVICE).applyInPandas(
         _compose_chunk_prefix, f"{DEVICE} long, {CHUNK} long, _start long")
     rows = (steps.select(DEVICE, CHUNK, SEQ, "detection_id", "_step",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwatch.operators import metrics, monitor, reports
+from flowwatch.session import checkpoint_dir, output_dir
 from flowwatch.sources.tables import DETECTIONS, THREAT_PROFILES, read_table
 
 
@@ -133,3 +134,28 @@ def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence distribution per predicted class in 30 shared bins."""
     return metrics.confidence_histogram(
         monitor.unique_detections(read_table(spark, data_dir, DETECTIONS)))
+
+
+def monitor_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch monitoring run over the whole detection log.
+
+    Writes alerts, status events, health, episodes, report gate and playbook reports as tables
+    (overwriting, so a rerun into the same folder replaces its outputs), and returns the
+    per-device run summary read back from the written tables."""
+    checkpoint_dir(spark)
+    out = output_dir(spark, "monitor_detections", out_dir)
+    ordered = _ordered(spark, data_dir).checkpoint()
+    gate = monitor.report_gate(ordered)
+    tables = {
+        "alerts": monitor.threshold_alerts(ordered),
+        "status_events": monitor.status_events(ordered),
+        "health": monitor.health_score(ordered),
+        "episodes": monitor.attack_episodes(ordered).select(*monitor.EPISODE_COLUMNS),
+        "report_gate": gate,
+        "reports": reports.playbook_reports(gate, read_table(spark, data_dir, THREAT_PROFILES)),
+    }
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    health = spark.read.parquet(f"{out}/health")
+    episodes = spark.read.parquet(f"{out}/episodes")
+    return monitor.run_summary(ordered, health, episodes)
