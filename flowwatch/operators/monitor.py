@@ -39,11 +39,20 @@ def unique_detections(detections: DataFrame) -> DataFrame:
 
 
 def order_detections(detections: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                     bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Deduplicate and number each device's detections by (flow_ts, detection_id) from 1."""
+                     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+                     materialize: bool = True) -> DataFrame:
+    """Deduplicate and number each device's detections by (flow_ts, detection_id) from 1.
+
+    The result is read by several branches of every monitoring plan (chunk totals, carried
+    values, the rows themselves), so by default it is checkpointed once to the session's reliable
+    checkpoint folder; the checkpoint keeps the (device, chunk) partitioning."""
     d = unique_detections(detections)
     d = number_rows(d, DEVICE, ["flow_ts", "detection_id"], time_bucket("flow_ts", bucket_seconds))
-    return chunked(d, DEVICE, chunk_rows)
+    out = chunked(d, DEVICE, chunk_rows)
+    if materialize:
+        checkpoint_dir(out.sparkSession)
+        out = out.checkpoint()
+    return out
 
 
 def alert_flag(label: str = "predicted_label", conf: str = "confidence",
