@@ -17,8 +17,8 @@ from flowwatch.functions.labels import is_attack
 from flowwatch.functions.numeric import pct
 from flowwatch.session import checkpoint_dir, ship_package
 from flowwatch.operators.ordering import (
-    CHUNK, DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS, SEQ, chunk_window, chunked, key_totals,
-    number_rows, previous_values, running_sums, time_bucket)
+    CHUNK, DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS, SEQ, chunk_window, chunked, earliest_delivery,
+    key_totals,    number_rows, previous_values, running_sums, time_bucket)
 
 DEVICE = "device_id"
 ALERT_MIN_CONFIDENCE = 0.85
@@ -34,8 +34,8 @@ DETECTION_COLUMNS = ("detection_id", DEVICE, "flow_ts", "predicted_label", "conf
 
 
 def unique_detections(detections: DataFrame) -> DataFrame:
-    """One row per detection_id; re-deliveries differ only in arrival time, which is dropped."""
-    return detections.select(*DETECTION_COLUMNS).dropDuplicates(["detection_id"])
+    """One row per detection_id: the earliest delivery (re-deliveries arrive later)."""
+    return earliest_delivery(detections, "detection_id", DETECTION_COLUMNS)
 
 
 def order_detections(detections: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,

@@ -1,5 +1,6 @@
 -- Flow-log rows in device order as vectors in catalog order (NULL or NaN as 0).
-WITH d AS (SELECT DISTINCT ON (flow_id) * EXCLUDE (received_at) FROM flow_log),
+WITH d AS (SELECT DISTINCT ON (flow_id) * EXCLUDE (received_at) FROM flow_log
+           ORDER BY flow_id, received_at, device_id, timestamp),
 o AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp, flow_id) AS flow_idx FROM d),
 lv AS (SELECT * FROM (SELECT * EXCLUDE (device_id, timestamp, label) FROM o)
        UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (flow_id, flow_idx))))),

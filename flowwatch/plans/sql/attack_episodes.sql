@@ -1,5 +1,6 @@
 -- Maximal runs of consecutive attack predictions per device.
-WITH d AS (SELECT DISTINCT ON (detection_id) detection_id, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label FROM detections),
+WITH d AS (SELECT DISTINCT ON (detection_id) detection_id, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label FROM detections
+           ORDER BY detection_id, received_at, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label NULLS FIRST),
 o AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY flow_ts, detection_id) AS seq FROM d),
 e AS (SELECT *, predicted_label IN ('DDoS', 'Botnet') AS att,
              lag(predicted_label IN ('DDoS', 'Botnet')) OVER (PARTITION BY device_id ORDER BY seq) AS prev_att

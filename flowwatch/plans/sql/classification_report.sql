@@ -1,5 +1,6 @@
 -- Precision, recall, F1 and support per class, with accuracy and averages.
-WITH d AS (SELECT DISTINCT ON (detection_id) detection_id, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label FROM detections),
+WITH d AS (SELECT DISTINCT ON (detection_id) detection_id, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label FROM detections
+           ORDER BY detection_id, received_at, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label NULLS FIRST),
 l AS (SELECT * FROM d WHERE true_label IS NOT NULL),
 c(id, name) AS (VALUES (0, 'Normal'), (1, 'DDoS'), (2, 'Botnet')),
 cells AS (SELECT t.id AS true_id, t.name AS true_name, p.id AS pred_id, p.name AS pred_name,

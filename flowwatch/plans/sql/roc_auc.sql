@@ -1,5 +1,6 @@
 -- Trapezoid area under each class's ROC curve.
-WITH d AS (SELECT DISTINCT ON (detection_id) detection_id, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label FROM detections),
+WITH d AS (SELECT DISTINCT ON (detection_id) detection_id, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label FROM detections
+           ORDER BY detection_id, received_at, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label NULLS FIRST),
 l AS (SELECT * FROM d WHERE true_label IS NOT NULL),
 x AS (SELECT 'Normal' AS class_name, prob_normal AS score, true_label = 'Normal' AS pos FROM l
       UNION ALL SELECT 'DDoS', prob_ddos, true_label = 'DDoS' FROM l

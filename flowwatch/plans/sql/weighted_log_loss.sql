@@ -1,5 +1,6 @@
 -- Equal-weight cross-entropy and accuracy on labelled detections.
-WITH d AS (SELECT DISTINCT ON (detection_id) detection_id, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label FROM detections),
+WITH d AS (SELECT DISTINCT ON (detection_id) detection_id, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label FROM detections
+           ORDER BY detection_id, received_at, device_id, flow_ts, predicted_label, confidence, prob_normal, prob_ddos, prob_botnet, true_label NULLS FIRST),
 l AS (SELECT * FROM d WHERE true_label IS NOT NULL),
 p AS (SELECT *, CASE true_label WHEN 'Normal' THEN prob_normal WHEN 'DDoS' THEN prob_ddos
                                 WHEN 'Botnet' THEN prob_botnet END AS py FROM l)

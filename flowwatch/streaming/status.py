@@ -6,7 +6,8 @@ into two versioned tables under one folder:
 * ``history``: every accepted detection with its position and health in tenths;
 * ``status``: one row per device (latest detection, totals, final health and band).
 
-Rows already seen are dropped. For every device in the batch, the rows from the batch's
+Rows whose id is already stored are dropped (the earliest delivery of an id wins); only the
+id column of the stored history is read for that. For every device in the batch, the rows from the batch's
 earliest event key onwards (new rows, plus stored rows after that key when late rows arrive)
 are renumbered and their health is folded again from the last stored row before that key. An
 in-order batch therefore only touches its new rows; a late row rewrites the device's suffix
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowwatch.operators import monitor
 from flowwatch.operators.ordering import (DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS, chunked,
-                                          number_rows, time_bucket)
+                                          earliest_delivery, number_rows, time_bucket)
 from flowwatch.session import checkpoint_dir
 from flowwatch.streaming.sinks import latest_versions, read_sink, write_batch
 
@@ -47,12 +48,11 @@ def merge_status_batch(spark: SparkSession, batch: DataFrame, table_dir: str, ba
     checkpoint_dir(spark)
     past = read_sink(spark, f"{table_dir}/history", HISTORY_SCHEMA) \
         .filter(F.col("batch_id") < batch_id)
-    incoming = batch.select(*_ROW).dropDuplicates(["detection_id"])
-    window_start = incoming.agg(F.min("flow_ts")).first()[0]
-    if window_start is None:
+    incoming = earliest_delivery(batch, "detection_id", _ROW)
+    seen = past.select("detection_id")
+    new = incoming.join(seen, "detection_id", "left_anti").checkpoint()
+    if new.isEmpty():
         return
-    recent_ids = past.filter(F.col("flow_ts") >= F.lit(window_start)).select("detection_id")
-    new = incoming.join(recent_ids, "detection_id", "left_anti").checkpoint()
     starts = new.groupBy(DEVICE).agg(F.min(_key()).alias("_k"))
     touched = past.join(starts, DEVICE)
     stored = latest_versions(touched, ["detection_id"])
