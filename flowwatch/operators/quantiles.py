@@ -15,25 +15,26 @@ built-in aggregate, so the answer is always exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 DEFAULT_ACCURACY = 100_000
 
 
-def _pos(n: Column, p: float) -> Column:
-    return (n - 1) * F.lit(p)
-
-
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY, names: Sequence[str] | None = None) -> DataFrame:
     """Per group: n (non-NULL values) and the linear-interpolation quantile at each prob.
 
     The quantile at p is the value at 0-based position (n - 1) * p, interpolated between the
     order statistics on either side (for p = 0.5 and even n, the mean of the two middle values).
+    The per-group brackets and results have one row per group (groups are feature columns, or
+    classes times features), so they are read to the driver and joined back by broadcast.
     """
+    spark = df.sparkSession
     groups = list(groups)
     names = list(names or [f"q{i}" for i in range(len(probs))])
     vals = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
@@ -43,43 +44,65 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         brackets += [max(0.0, p - margin), min(1.0, p + margin)]
     stats = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", brackets, accuracy).alias("_br"))
-    stats = stats.select(*groups, "_n",
-                         F.array_min("_br").alias("_a"), F.array_max("_br").alias("_b"),
-                         *[F.floor(_pos(F.col("_n"), p)).alias(f"_klo{i}") for i, p in enumerate(probs)],
-                         *[F.ceil(_pos(F.col("_n"), p)).alias(f"_khi{i}") for i, p in enumerate(probs)])
-    # One row per group: small, so it is joined by broadcast when Spark sees it is small.
-    joined = vals.join(stats.select(*groups, "_a", "_b"), groups)
-    below = joined.groupBy(*groups).agg(F.count_if(F.col("_v") < F.col("_a")).alias("_below"))
-    cands = (joined.filter((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-             .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cands = cands.withColumn("_cum", F.sum("_c").over(w))
-    ranked = (cands.join(below, groups).join(stats, groups)
-              .withColumn("_first", F.col("_below") + F.col("_cum") - F.col("_c"))
-              .withColumn("_last", F.col("_below") + F.col("_cum") - 1))
-    picks = []
-    for i in range(len(probs)):
-        for side in ("lo", "hi"):
-            k = F.col(f"_k{side}{i}")
-            picks.append(F.min(F.when((F.col("_first") <= k) & (k <= F.col("_last")), F.col("_v")))
-                         .alias(f"_v{side}{i}"))
-    chosen = ranked.groupBy(*groups).agg(*picks)
-    out = stats.join(chosen, groups, "left")
-    cols = [*groups, F.col("_n").alias("n")]
-    ok = F.lit(True)
-    for i, (p, name) in enumerate(zip(probs, names)):
-        lo, hi = F.col(f"_vlo{i}"), F.col(f"_vhi{i}")
-        frac = _pos(F.col("_n"), p) - F.col(f"_klo{i}")
-        cols.append((lo + (hi - lo) * frac).alias(name))
-        ok = ok & lo.isNotNull() & hi.isNotNull()
-    result = out.select(*cols, ok.alias("_ok"))
-    good = result.filter("_ok").drop("_ok")
-    missed = result.filter(~F.col("_ok")).select(*groups)
-    fallback = (vals.join(missed, groups, "left_semi").groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.percentile("_v", p).alias(name) for p, name in zip(probs, names)]))
-    return good.unionByName(fallback)
+        F.percentile_approx("_v", brackets, accuracy).alias("_br")).collect()
+    if not stats:
+        return spark.createDataFrame([], StructType(
+            [vals.schema[g] for g in groups] + [StructField("n", LongType())]
+            + [StructField(n, DoubleType()) for n in names]))
+    info = []
+    for r in stats:
+        n = r["_n"]
+        ks = []
+        for p in probs:
+            pos = (n - 1) * p
+            ks += [math.floor(pos), math.ceil(pos)]
+        info.append(tuple(r[g] for g in groups) + (n, min(r["_br"]), max(r["_br"]), ks))
+    schema = StructType([vals.schema[g] for g in groups] + [
+        StructField("_n", LongType()), StructField("_a", DoubleType()),
+        StructField("_b", DoubleType()), StructField("_ks", ArrayType(LongType()))])
+    bounds = F.broadcast(spark.createDataFrame(info, schema))
+    tagged = vals.join(bounds.select(*groups, "_a", "_b"), groups).select(
+        *groups, F.when(F.col("_v") < F.col("_a"), F.lit(None))
+        .when(F.col("_v") <= F.col("_b"), F.col("_v")).alias("_x"),
+        (F.col("_v") <= F.col("_b")).alias("_keep"))
+    counted = (tagged.filter("_keep").groupBy(*groups, "_x")
+               .agg(F.count(F.lit(1)).alias("_c")))
+    below = counted.filter(F.col("_x").isNull()).select(*groups, F.col("_c").alias("_below"))
+    cands = counted.filter(F.col("_x").isNotNull())
+    w = Window.partitionBy(*groups).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (cands.withColumn("_cum", F.sum("_c").over(w))
+              .join(below, groups, "left").join(bounds, groups)
+              .withColumn("_first", F.coalesce("_below", F.lit(0)) + F.col("_cum") - F.col("_c"))
+              .withColumn("_last", F.coalesce("_below", F.lit(0)) + F.col("_cum") - 1))
+    picks = [F.min(F.when((F.col("_first") <= F.col("_ks")[j]) & (F.col("_ks")[j] <= F.col("_last")),
+                          F.col("_x"))).alias(f"_o{j}") for j in range(2 * len(probs))]
+    chosen = {tuple(r[g] for g in groups): r for r in ranked.groupBy(*groups).agg(*picks).collect()}
+    rows, missed = [], []
+    for rec in info:
+        key, n = rec[:len(groups)], rec[len(groups)]
+        got = chosen.get(key)
+        out = []
+        for i, p in enumerate(probs):
+            lo = got[f"_o{2 * i}"] if got else None
+            hi = got[f"_o{2 * i + 1}"] if got else None
+            if lo is None or hi is None:
+                out = None
+                break
+            out.append(lo + (hi - lo) * ((n - 1) * p - math.floor((n - 1) * p)))
+        if out is None:
+            missed.append(key)
+        else:
+            rows.append(key + (n,) + tuple(out))
+    result_schema = StructType([vals.schema[g] for g in groups] + [StructField("n", LongType())]
+                               + [StructField(nm, DoubleType()) for nm in names])
+    result = spark.createDataFrame(rows, result_schema)
+    if missed:
+        keys = F.broadcast(spark.createDataFrame(missed, StructType([vals.schema[g] for g in groups])))
+        fallback = (vals.join(keys, groups, "left_semi").groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.percentile("_v", p).alias(nm) for p, nm in zip(probs, names)]))
+        result = result.unionByName(fallback)
+    return result
 
 
 def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
