@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowwatch.functions.labels import CLASS_NAMES
 from flowwatch.operators.monitor import DEVICE, unique_detections
 from flowwatch.operators.ordering import chunked, number_rows, running_sums
+from flowwatch.session import checkpoint_dir
 
 PROB_COLUMNS = ("prob_normal", "prob_ddos", "prob_botnet")
 
@@ -121,11 +122,12 @@ def _cumulative_scores(labelled: DataFrame, chunk_rows: int) -> DataFrame:
     """Score groups of each class numbered by descending score, with running positives and
     negatives at or above each score. Numbering uses fine score buckets so that a class with a
     huge number of distinct scores is spread over many tasks."""
-    groups = _score_groups(labelled)
+    checkpoint_dir(labelled.sparkSession)
+    groups = _score_groups(labelled).checkpoint()
     numbered = number_rows(groups, "class_name", [F.col("score").desc()],
                            F.floor(F.col("score") * F.lit(float(1 << 20))),
                            seq_col="point_no", descending_buckets=True)
-    chunks = chunked(numbered, "class_name", chunk_rows, seq_col="point_no")
+    chunks = chunked(numbered, "class_name", chunk_rows, seq_col="point_no").checkpoint()
     cum = running_sums(chunks, "class_name", {"cum_pos": F.col("pos_n"), "cum_neg": F.col("neg_n")},
                        seq_col="point_no")
     totals = groups.groupBy("class_name").agg(F.sum("pos_n").alias("P"),
