@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from flowwatch.functions.labels import is_attack
 from flowwatch.functions.numeric import pct
-from flowwatch.session import checkpoint_dir, ship_package
 from flowwatch.operators.ordering import (
-    CHUNK, DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS, SEQ, chunk_window, chunked, earliest_delivery,
-    key_totals,    number_rows, previous_values, running_sums, time_bucket)
+    CHUNK, DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS, SEQ, chunked, earliest_delivery, key_totals,
+    number_rows, previous_values, running_sums, time_bucket)
+from flowwatch.session import checkpoint_dir, ship_package
 
 DEVICE = "device_id"
 ALERT_MIN_CONFIDENCE = 0.85
