@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from flowwatch.functions.labels import is_attack
 from flowwatch.functions.numeric import pct
@@ -46,12 +47,18 @@ def order_detections(detections: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
     The result is read by several branches of every monitoring plan (chunk totals, carried
     values, the rows themselves), so by default it is checkpointed once to the session's reliable
     checkpoint folder; the checkpoint keeps the (device, chunk) partitioning."""
-    d = unique_detections(detections)
-    d = number_rows(d, DEVICE, ["flow_ts", "detection_id"], time_bucket("flow_ts", bucket_seconds))
+    unique = unique_detections(detections)
+    if materialize:
+        # Both the bucket counts and the rows read the deduplicated table: keep it for the
+        # checkpoint job instead of deduplicating twice, then release it.
+        unique = unique.persist(StorageLevel.MEMORY_AND_DISK)
+    d = number_rows(unique, DEVICE, ["flow_ts", "detection_id"],
+                    time_bucket("flow_ts", bucket_seconds))
     out = chunked(d, DEVICE, chunk_rows)
     if materialize:
         checkpoint_dir(out.sparkSession)
         out = out.checkpoint()
+        unique.unpersist()
     return out
 
 
