@@ -34,29 +34,45 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     The per-group brackets and results have one row per group (groups are feature columns, or
     classes times features), so they are read to the driver and joined back by broadcast.
     """
-    spark = df.sparkSession
     groups = list(groups)
-    names = list(names or [f"q{i}" for i in range(len(probs))])
     vals = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    margin = 3.0 / accuracy
-    brackets = []
-    for p in probs:
-        brackets += [max(0.0, p - margin), min(1.0, p + margin)]
+    brackets = bracket_probs(probs, accuracy)
     stats = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", brackets, accuracy).alias("_br")).collect()
+    info = [tuple(r[g] for g in groups) + (r["_n"], r["_br"]) for r in stats]
+    return select_order_statistics(vals, groups, probs, info, names)
+
+
+def bracket_probs(probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> list[float]:
+    """Sketch probabilities that bracket each wanted quantile with a safety margin."""
+    margin = 3.0 / accuracy
+    out = []
+    for p in probs:
+        out += [max(0.0, p - margin), min(1.0, p + margin)]
+    return out
+
+
+def select_order_statistics(vals: DataFrame, groups: list[str], probs: Sequence[float],
+                            stats: list[tuple], names: Sequence[str] | None = None) -> DataFrame:
+    """Exact quantiles from sketch brackets.
+
+    `vals` has the group columns and `_v` (non-NULL values); `stats` has one tuple per group:
+    the group key values, n, and the sketch values at ``bracket_probs(probs)``."""
+    spark = vals.sparkSession
+    names = list(names or [f"q{i}" for i in range(len(probs))])
     if not stats:
         return spark.createDataFrame([], StructType(
             [vals.schema[g] for g in groups] + [StructField("n", LongType())]
             + [StructField(n, DoubleType()) for n in names]))
     info = []
     for r in stats:
-        n = r["_n"]
+        key, n, br = r[:len(groups)], r[len(groups)], r[len(groups) + 1]
         ks = []
         for p in probs:
             pos = (n - 1) * p
             ks += [math.floor(pos), math.ceil(pos)]
-        info.append(tuple(r[g] for g in groups) + (n, min(r["_br"]), max(r["_br"]), ks))
+        info.append(tuple(key) + (n, min(br), max(br), ks))
     schema = StructType([vals.schema[g] for g in groups] + [
         StructField("_n", LongType()), StructField("_a", DoubleType()),
         StructField("_b", DoubleType()), StructField("_ks", ArrayType(LongType()))])
