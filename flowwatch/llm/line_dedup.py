@@ -36,7 +36,8 @@ def boilerplate_lines(places: DataFrame, min_sites: int) -> DataFrame:
              F.min(F.struct("doc_id", "text_key", "line_no")).alias("first"))
         .where(F.col("sites") >= F.floor(F.lit(min_sites * (1 - margin)))))
     doubtful = F.col("sites") <= F.ceil(F.lit(min_sites * (1 + margin)))
-    exact = (places.join(common.where(doubtful).select("line"), "line", "left_semi")
+    # Each site once per line, so that a line on every page of a site is no heavier than others.
+    exact = (places.select("line", "site").distinct().join(common.where(doubtful).select("line"), "line", "left_semi")
              .groupBy("line").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites))
     return (common.where(~doubtful).select("line", "first")
             .unionByName(common.join(exact.select("line"), "line", "left_semi").select("line", "first")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwatch.llm import bpe, decontamination, license_scan, line_dedup, sharding, top_k
+from flowwatch.llm import bpe, decontamination, license_scan, line_dedup, near_duplicates, quality, sharding, top_k, toxicity
+from flowwatch.llm.texts import fold, saved
 from flowwatch.sources.tables import read_table
 
 DOCUMENTS, EMBEDDINGS, BENCHMARK, LABELS = "documents", "embeddings", "benchmark", "labels"
@@ -53,3 +54,25 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best partners of every fiftieth embedding by inner product."""
     return top_k.exact_top_k(read_table(spark, data_dir, EMBEDDINGS), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of each document."""
+    groups = near_duplicates.duplicate_groups(read_table(spark, data_dir, DOCUMENTS), shingle_words=3, max_bits=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether it passes the bar for training."""
+    stats = saved(quality.document_statistics(read_table(spark, data_dir, DOCUMENTS)))
+    scores = quality.score_quality(stats, quality.fit_quality(stats, read_table(spark, data_dir, LABELS)))
+    return scores.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the terms that say so."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    scores = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, read_table(spark, data_dir, LABELS)))
+    held_out = fold("doc_id", toxicity.FOLDS) == toxicity.HELD_OUT
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "terms")

@@ -71,3 +71,19 @@ def keep_documents(docs: DataFrame, keep: Callable[[list[bytes]], list[bool]],
         return batch.filter(pa.array(keep(texts), pa.bool_()))
 
     return map_batches(docs, each, docs.schema)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, most: int) -> DataFrame:
+    """(doc_id, label) of at most `most` labelled documents outside the held-out fold.
+
+    A document's fold is the CRC-32 of its id as text, modulo `folds`. Rows without a label or an
+    id are left out. The same rows are chosen on every run, by the order of a hash of the id.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & (fold("doc_id", folds) != held_out))
+    return (known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """The fold a document belongs to, by its id alone."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(0)) % folds
