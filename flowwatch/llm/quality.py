@@ -115,7 +115,7 @@ def fit_quality(stats: DataFrame, labels: DataFrame, label: str = "quality") ->
     chosen = labelled_sample(stats, labels, label, FOLDS, HELD_OUT, MOST_LABELLED)
     rows = saved(stats.join(F.broadcast(chosen), "doc_id")
                  .withColumn("calibrates", F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(CALIBRATING)) == 0)
-                 .repartition(PARTITIONS, F.xxhash64("doc_id")))
+                 .repartition(PARTITIONS))
     fitting, calibrating = rows.where("NOT calibrates"), rows.where("calibrates")
     if min(part.select("label").distinct().count() for part in (fitting, calibrating)) < 2:
         return None
