@@ -23,7 +23,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with boilerplate lines taken out of their texts and the length corrected."""
-    return line_dedup.remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.coalesce(F.length("text").cast("long"), F.col("n_chars"))
+    return line_dedup.remove_boilerplate(docs).withColumn("n_chars", length)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
