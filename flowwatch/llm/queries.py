@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwatch.llm import bpe, decontamination, license_scan, line_dedup, near_duplicates, quality, sharding, top_k, toxicity
+from flowwatch.llm import bpe, decontamination, license_scan, line_dedup, near_duplicates, quality, repeated_passages, sharding, top_k, toxicity
 from flowwatch.llm.texts import fold, saved
 from flowwatch.sources.tables import read_table
 
@@ -76,3 +76,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", toxicity.FOLDS) == toxicity.HELD_OUT
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "terms")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages, and a digest of what is left of it."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
