@@ -28,8 +28,9 @@ HALF = (LENGTH - GRAM) // 2
 CHUNK, PLACE_BITS = 1 << 20, np.uint64(22)
 # Texts of stretches whose suffixes are sorted at once, where anchors allow.
 SORTED_BYTES = 1 << 20
-# Text per task while shards are formed.
-SHARD_BYTES = 24 << 20
+# Text per task while shards are formed, and the shards that a task takes on average: so many that
+# tasks get about equal shares.
+TASK_BYTES, TASK_SHARDS = 24 << 20, 16
 # Grams with many different surroundings in one batch are anchors only where nothing rarer is.
 COMMON_STRETCHES, MOST_COMMON, COMMON_BITS = 24, 1 << 16, 22
 
@@ -257,7 +258,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.crc32(text).alias("text_check"), text.alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    shards = int((known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES) + 1
+    tasks = int((known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES) + 1
+    shards = tasks * TASK_SHARDS
     common = spark.sparkContext.broadcast(_common_grams(known))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,17 +273,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     span = F.struct("start", "size")
     marks = saved(
-        known.mapInArrow(deal, "shard long, part binary").repartition(shards, "shard").mapInArrow(_by_content, PLACES)
+        known.mapInArrow(deal, "shard long, part binary").repartition(tasks, "shard").mapInArrow(_by_content, PLACES)
         .groupBy("doc_id", "text_check")
         .agg(F.collect_list(F.when(F.col("anchor").isNull(), span)).alias("spans"),
              F.collect_list(F.when(F.col("anchor").isNotNull(), F.struct("anchor", "start", "size"))).alias("wanted")))
     # Dealt once by document, for both joins below.
-    dealt = texts.repartition(shards, "doc_id", "text_check")
+    dealt = texts.repartition(tasks, "doc_id", "text_check")
     stretch = F.substring(F.col("text"), (F.col("w.start") + 1).cast("int"), F.col("w.size").cast("int"))
     wanted = (dealt.join(marks.where(F.size("wanted") > 0).select("doc_id", "text_check", "wanted"), ["doc_id", "text_check"])
               .select("doc_id", "text_check", "text", F.explode("wanted").alias("w"))
               .select("w.anchor", "doc_id", "text_check", "w.start", stretch.alias("bytes")))
-    more = (wanted.repartition(shards, "anchor").mapInArrow(_by_suffixes, "doc_id long, text_check long, start long, size long")
+    more = (wanted.repartition(tasks, "anchor").mapInArrow(_by_suffixes, "doc_id long, text_check long, start long, size long")
             .groupBy("doc_id", "text_check").agg(F.collect_list(span).alias("more")))
     every = (dealt.join(marks.select("doc_id", "text_check", "spans"), ["doc_id", "text_check"], "left")
              .join(more, ["doc_id", "text_check"], "left")
