@@ -36,8 +36,9 @@ def missing_rates(mapped: DataFrame, features: list[str] | None = None,
     long = wide.unpivot(["_rows"], features, "feature", "missing")
     return long.select("feature", F.col("missing").cast("long"),
                        F.col("_rows").cast("long").alias("rows"),
-                       (F.col("missing") / F.col("_rows")).alias("missing_rate"),
-                       (F.col("missing") / F.col("_rows") > F.lit(sparse_above)).alias("dropped"))
+                       F.try_divide("missing", "_rows").alias("missing_rate"),
+                       F.coalesce(F.try_divide("missing", "_rows") > F.lit(sparse_above), F.lit(False))
+                       .alias("dropped"))
 
 
 def _long_values(df: DataFrame, features: list[str]) -> DataFrame:
@@ -92,11 +93,12 @@ def dedup_first(df: DataFrame, features: list[str]) -> DataFrame:
     """One row per (class_id, features): the one with the smallest (source_file, file_row,
     record_id), and the group size in `copies`.
 
-    Grouping uses partial aggregation (min_by combines), so a flood of identical flows that
+    Grouping uses partial aggregation by a hash of the features first, so that most comparisons
+    end there, and a flood of identical flows that
     holds a large share of the table is reduced on the map side before any shuffle.
     """
     first = F.struct("source_file", "file_row", "record_id")
-    agg = df.groupBy("class_id", *features).agg(F.min(first).alias("_k"),
+    agg = df.groupBy(F.xxhash64("class_id", *features).alias("_h"), "class_id", *features).agg(F.min(first).alias("_k"),
                                                  F.count(F.lit(1)).alias("copies"))
     return agg.select("_k.record_id", "_k.source_file", "_k.file_row", "class_id", *features,
                       "copies")

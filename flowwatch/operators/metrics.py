@@ -120,13 +120,13 @@ def _score_groups(labelled: DataFrame) -> DataFrame:
 
 def _cumulative_scores(labelled: DataFrame, chunk_rows: int) -> DataFrame:
     """Score groups of each class numbered by descending score, with running positives and
-    negatives at or above each score. Numbering uses fine score buckets so that a class with a
-    huge number of distinct scores is spread over many tasks."""
+    negatives at or above each score. Numbering goes by score ranges that Spark cuts at sampled
+    quantiles, so that tasks get equal shares also where most scores lie next to 0 or 1."""
     checkpoint_dir(labelled.sparkSession)
-    groups = _score_groups(labelled).checkpoint()
-    numbered = number_rows(groups, "class_name", [F.col("score").desc()],
-                           F.floor(F.col("score") * F.lit(float(1 << 20))),
-                           seq_col="point_no", descending_buckets=True)
+    groups = (_score_groups(labelled).repartitionByRange("class_name", F.col("score").desc())
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    numbered = number_rows(groups, "class_name", [F.col("score").desc()], F.col("_range"),
+                           seq_col="point_no").drop("_range")
     chunks = chunked(numbered, "class_name", chunk_rows, seq_col="point_no").checkpoint()
     cum = running_sums(chunks, "class_name", {"cum_pos": F.col("pos_n"), "cum_neg": F.col("neg_n")},
                        seq_col="point_no")
@@ -179,8 +179,8 @@ def weighted_log_loss(labelled: DataFrame, weights=(1.0, 1.0, 1.0)) -> DataFrame
     nll = F.when(p > 0, -F.ln(p)).otherwise(F.lit(math.inf))
     return labelled.agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.sum(w * nll) / F.sum(w)).alias("loss"),
-        (F.count_if(F.col("predicted_label") == F.col("true_label")) / F.count(F.lit(1)))
+        F.try_divide(F.sum(w * nll), F.sum(w)).alias("loss"),
+        F.try_divide(F.count_if(F.col("predicted_label") == F.col("true_label")), F.count(F.lit(1)))
         .alias("accuracy"))
 
 

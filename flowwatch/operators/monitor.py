@@ -253,8 +253,7 @@ _GATE_SCHEMA = (f"{DEVICE} long, {CHUNK} long, {SEQ} long, detection_id long, _t
 
 def report_gate(ordered: DataFrame, min_confidence: float = REPORT_MIN_CONFIDENCE,
                 cooldown_seconds: float = REPORT_COOLDOWN_SECONDS,
-                repeat_flows: int = REPORT_REPEAT_FLOWS, max_rounds: int = 10_000,
-                with_probabilities: bool = False) -> DataFrame:
+                repeat_flows: int = REPORT_REPEAT_FLOWS, with_probabilities: bool = False) -> DataFrame:
     """Decide which confident attack detections open an incident report.
 
     Per device, in sequence order, a candidate (attack, confidence >= 0.90) is accepted when it
@@ -262,10 +261,10 @@ def report_gate(ordered: DataFrame, min_confidence: float = REPORT_MIN_CONFIDENC
     accepted one and either its label differs or `repeat_flows` positions passed.
 
     The rule is a greedy walk with no algebraic shortcut, so chunks are walked in parallel from
-    an assumed entry state (the last accepted candidate before the chunk). Every round feeds
-    each chunk the exit state its predecessor produced in the previous round; when no entry
-    changes the answer is exact. After round r the first r chunks of every device are final, and
-    in practice the walk resynchronises within a chunk, so two rounds are typical.
+    an assumed entry state (the last accepted candidate before the chunk). Chunks whose
+    predecessor then ends in another state are walked again, until no entry changes and the
+    answer is exact. After round r the first r chunks of every device are final, and in practice
+    the walk resynchronises within a chunk, so few chunks are walked twice.
     """
     checkpoint_dir(ordered.sparkSession)
     ship_package(ordered.sparkSession)
@@ -274,37 +273,34 @@ def report_gate(ordered: DataFrame, min_confidence: float = REPORT_MIN_CONFIDENC
              .select(DEVICE, CHUNK, SEQ, "detection_id", F.col("predicted_label").alias("label"),
                      "confidence", "prob_normal", "prob_ddos", "prob_botnet",
                      F.unix_micros("flow_ts").alias("_ts_us"))
-             .persist())
-    entries = (cands.groupBy(DEVICE, CHUNK).agg(F.lit(False).alias("_in_has"))
-               .withColumn("_in_label", F.lit(None).cast("string"))
-               .withColumn("_in_seq", F.lit(None).cast("long"))
-               .withColumn("_in_ts", F.lit(None).cast("long")))
+             .checkpoint())
     gate = _gate_chunk_fn(int(cooldown_seconds * 1_000_000), repeat_flows)
-    result = None
-    for _ in range(max_rounds):
-        walked = (cands.join(entries, [DEVICE, CHUNK])
-                  .groupBy(DEVICE, CHUNK).applyInPandas(gate, _GATE_SCHEMA).persist())
-        exits = walked.groupBy(DEVICE, CHUNK).agg(
-            F.first("_out_has").alias("h"), F.first("_out_label").alias("l"),
-            F.first("_out_seq").alias("s"), F.first("_out_ts").alias("t"))
-        w = Window.partitionBy(DEVICE).orderBy(CHUNK)
-        new_entries = exits.select(
-            DEVICE, CHUNK,
-            F.coalesce(F.lag("h").over(w), F.lit(False)).alias("_in_has"),
-            F.lag("l").over(w).alias("_in_label"), F.lag("s").over(w).alias("_in_seq"),
-            F.lag("t").over(w).alias("_in_ts"))
-        changed = (new_entries.alias("n").join(entries.alias("o"), [DEVICE, CHUNK])
-                   .filter(~(F.col("n._in_has").eqNullSafe(F.col("o._in_has"))
-                             & F.col("n._in_label").eqNullSafe(F.col("o._in_label"))
-                             & F.col("n._in_seq").eqNullSafe(F.col("o._in_seq"))
-                             & F.col("n._in_ts").eqNullSafe(F.col("o._in_ts"))))
-                   .limit(1).count())
-        if result is not None:
-            result.unpersist()
-        result = walked
-        if changed == 0:
+
+    def walk(entries: DataFrame) -> DataFrame:
+        return (cands.join(entries, [DEVICE, CHUNK])
+                .groupBy(DEVICE, CHUNK).applyInPandas(gate, _GATE_SCHEMA))
+
+    def exits_of(entries: DataFrame) -> DataFrame:
+        state = F.struct(F.col("_out_has").alias("_in_has"), F.col("_out_label").alias("_in_label"),
+                         F.col("_out_seq").alias("_in_seq"), F.col("_out_ts").alias("_in_ts"))
+        return walk(entries).groupBy(DEVICE, CHUNK).agg(F.first(state).alias("exit"))
+
+    start = F.struct(F.lit(False).alias("_in_has"), F.lit(None).cast("string").alias("_in_label"),
+                     F.lit(0).cast("long").alias("_in_seq"), F.lit(0).cast("long").alias("_in_ts"))
+    entries = cands.select(DEVICE, CHUNK).distinct().select(DEVICE, CHUNK, start.alias("entry"))
+    exits = exits_of(entries.select(DEVICE, CHUNK, "entry.*")).checkpoint()
+    by_chunk = Window.partitionBy(DEVICE).orderBy(CHUNK)
+    while True:
+        now = exits.select(DEVICE, CHUNK, F.coalesce(F.lag("exit").over(by_chunk), start).alias("entry"))
+        both = now.join(entries.withColumnRenamed("entry", "_old"), [DEVICE, CHUNK]).checkpoint()
+        changed = both.filter(~F.col("entry").eqNullSafe(F.col("_old")))
+        entries = both.drop("_old")
+        if changed.isEmpty():
             break
-        entries = new_entries.checkpoint()
+        again = exits_of(changed.select(DEVICE, CHUNK, "entry.*"))
+        exits = (exits.join(again.withColumnRenamed("exit", "_new"), [DEVICE, CHUNK], "left")
+                 .select(DEVICE, CHUNK, F.coalesce("_new", "exit").alias("exit")).checkpoint())
+    result = walk(entries.select(DEVICE, CHUNK, "entry.*"))
     numbered = running_sums(result, DEVICE, {"report_no": F.col("accepted").cast("long")})
     return numbered.select(
         DEVICE, SEQ, "detection_id", F.timestamp_micros("_ts_us").alias("flow_ts"), "label",

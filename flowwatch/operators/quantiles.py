@@ -9,8 +9,8 @@ which does not survive a feature with billions of distinct values. Here:
    their counts -- a few per 100,000 of the group;
 3. the wanted order statistics are picked from the running counts of those candidates.
 
-If a bracket misses its rank (the sketch bound was not met) that group falls back to the exact
-built-in aggregate, so the answer is always exact.
+Every wanted quantile has a bracket of its own. If a bracket misses its rank (the sketch bound was
+not met), that group is read again with wider brackets, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -26,98 +26,59 @@ DEFAULT_ACCURACY = 100_000
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY, names: Sequence[str] | None = None) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, names: Sequence[str] | None = None,
+                    margin: float | None = None) -> DataFrame:
     """Per group: n (non-NULL values) and the linear-interpolation quantile at each prob.
 
     The quantile at p is the value at 0-based position (n - 1) * p, interpolated between the
     order statistics on either side (for p = 0.5 and even n, the mean of the two middle values).
     The per-group brackets and results have one row per group (groups are feature columns, or
     classes times features), so they are read to the driver and joined back by broadcast.
+    `margin` is how far, in ranks as a share of the group, a bracket reaches on either side.
     """
-    groups = list(groups)
+    groups, probs = list(groups), list(probs)
+    names = list(names or [f"q{i}" for i in range(len(probs))])
+    margin = 3.0 / accuracy if margin is None else margin
     vals = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    brackets = bracket_probs(probs, accuracy)
-    stats = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", brackets, accuracy).alias("_br")).collect()
-    info = [tuple(r[g] for g in groups) + (r["_n"], r["_br"]) for r in stats]
-    return select_order_statistics(vals, groups, probs, info, names)
-
-
-def bracket_probs(probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> list[float]:
-    """Sketch probabilities that bracket each wanted quantile with a safety margin."""
-    margin = 3.0 / accuracy
-    out = []
+    spark, keys = df.sparkSession, [vals.schema[g] for g in groups]
+    # Brackets in ascending order of their quantile.
+    order = sorted(range(len(probs)), key=probs.__getitem__)
+    edges = [e for i in order for e in (max(0.0, probs[i] - margin), min(1.0, probs[i] + margin))]
+    info = [tuple(r[g] for g in groups) + (r["_n"], r["_br"]) for r in vals.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_br")).collect()]
+    bounds = F.broadcast(spark.createDataFrame(info, StructType(
+        [*keys, StructField("_n", LongType()), StructField("_br", ArrayType(DoubleType()))])))
+    # A value inside a bracket stands for itself, one between brackets for the next bracket's start.
+    place = None
+    for j in range(len(probs)):
+        low, high = F.col("_br")[2 * j], F.col("_br")[2 * j + 1]
+        before = F.struct(low.alias("v"), F.lit(False).alias("inside"))
+        within = F.struct(F.col("_v").alias("v"), F.lit(True).alias("inside"))
+        place = (place.when if place is not None else F.when)(F.col("_v") < low, before).when(F.col("_v") <= high, within)
+    counted = (vals.join(bounds, groups).select(*groups, "_n", place.alias("_x")).filter("_x IS NOT NULL")
+               .groupBy(*groups, "_n", "_x").agg(F.count(F.lit(1)).alias("_c")))
+    last = F.sum("_c").over(Window.partitionBy(*groups).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("_last", last).filter("_x.inside")
+    picks = []
     for p in probs:
-        out += [max(0.0, p - margin), min(1.0, p + margin)]
-    return out
-
-
-def select_order_statistics(vals: DataFrame, groups: list[str], probs: Sequence[float],
-                            stats: list[tuple], names: Sequence[str] | None = None) -> DataFrame:
-    """Exact quantiles from sketch brackets.
-
-    `vals` has the group columns and `_v` (non-NULL values); `stats` has one tuple per group:
-    the group key values, n, and the sketch values at ``bracket_probs(probs)``."""
-    spark = vals.sparkSession
-    names = list(names or [f"q{i}" for i in range(len(probs))])
-    if not stats:
-        return spark.createDataFrame([], StructType(
-            [vals.schema[g] for g in groups] + [StructField("n", LongType())]
-            + [StructField(n, DoubleType()) for n in names]))
-    info = []
-    for r in stats:
-        key, n, br = r[:len(groups)], r[len(groups)], r[len(groups) + 1]
-        ks = []
-        for p in probs:
-            pos = (n - 1) * p
-            ks += [math.floor(pos), math.ceil(pos)]
-        info.append(tuple(key) + (n, min(br), max(br), ks))
-    schema = StructType([vals.schema[g] for g in groups] + [
-        StructField("_n", LongType()), StructField("_a", DoubleType()),
-        StructField("_b", DoubleType()), StructField("_ks", ArrayType(LongType()))])
-    bounds = F.broadcast(spark.createDataFrame(info, schema))
-    tagged = vals.join(bounds.select(*groups, "_a", "_b"), groups).select(
-        *groups, F.when(F.col("_v") < F.col("_a"), F.lit(None))
-        .when(F.col("_v") <= F.col("_b"), F.col("_v")).alias("_x"),
-        (F.col("_v") <= F.col("_b")).alias("_keep"))
-    counted = (tagged.filter("_keep").groupBy(*groups, "_x")
-               .agg(F.count(F.lit(1)).alias("_c")))
-    below = counted.filter(F.col("_x").isNull()).select(*groups, F.col("_c").alias("_below"))
-    cands = counted.filter(F.col("_x").isNotNull())
-    w = Window.partitionBy(*groups).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (cands.withColumn("_cum", F.sum("_c").over(w))
-              .join(below, groups, "left").join(bounds, groups)
-              .withColumn("_first", F.coalesce("_below", F.lit(0)) + F.col("_cum") - F.col("_c"))
-              .withColumn("_last", F.coalesce("_below", F.lit(0)) + F.col("_cum") - 1))
-    picks = [F.min(F.when((F.col("_first") <= F.col("_ks")[j]) & (F.col("_ks")[j] <= F.col("_last")),
-                          F.col("_x"))).alias(f"_o{j}") for j in range(2 * len(probs))]
+        for k in (F.floor((F.col("_n") - 1) * F.lit(float(p))), F.ceil((F.col("_n") - 1) * F.lit(float(p)))):
+            picks.append(F.min(F.when((F.col("_last") - F.col("_c") <= k) & (k < F.col("_last")), F.col("_x.v")))
+                         .alias(f"_o{len(picks)}"))
     chosen = {tuple(r[g] for g in groups): r for r in ranked.groupBy(*groups).agg(*picks).collect()}
     rows, missed = [], []
     for rec in info:
         key, n = rec[:len(groups)], rec[len(groups)]
-        got = chosen.get(key)
-        out = []
-        for i, p in enumerate(probs):
-            lo = got[f"_o{2 * i}"] if got else None
-            hi = got[f"_o{2 * i + 1}"] if got else None
-            if lo is None or hi is None:
-                out = None
-                break
-            out.append(lo + (hi - lo) * ((n - 1) * p - math.floor((n - 1) * p)))
-        if out is None:
+        got = [chosen[key][f"_o{i}"] if key in chosen else None for i in range(len(picks))]
+        if None in got:
             missed.append(key)
-        else:
-            rows.append(key + (n,) + tuple(out))
-    result_schema = StructType([vals.schema[g] for g in groups] + [StructField("n", LongType())]
-                               + [StructField(nm, DoubleType()) for nm in names])
-    result = spark.createDataFrame(rows, result_schema)
+            continue
+        part = [(n - 1) * p - math.floor((n - 1) * p) for p in probs]
+        rows.append(key + (n,) + tuple(a + (b - a) * t for a, b, t in zip(got[::2], got[1::2], part)))
+    result = spark.createDataFrame(rows, StructType(
+        [*keys, StructField("n", LongType())] + [StructField(n, DoubleType()) for n in names]))
     if missed:
-        keys = F.broadcast(spark.createDataFrame(missed, StructType([vals.schema[g] for g in groups])))
-        fallback = (vals.join(keys, groups, "left_semi").groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.percentile("_v", p).alias(nm) for p, nm in zip(probs, names)]))
-        result = result.unionByName(fallback)
+        again = vals.join(F.broadcast(spark.createDataFrame(missed, StructType(keys))), groups, "left_semi")
+        result = result.unionByName(exact_quantiles(again, groups, "_v", probs, accuracy, names, margin * 16))
     return result
 
 

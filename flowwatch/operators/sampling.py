@@ -79,9 +79,8 @@ def epoch_batches(windows: DataFrame, epoch: int, seed: int = 42, batch_size: in
 def _normal(seed: int, *cols) -> Column:
     """Standard normal draw from hashes of (seed, cols) via Box-Muller."""
     scale = float(1 << 53)
-    u1 = (F.shiftright(row_hash(seed, *cols, F.lit(1)), 11).cast("double") + 1.0) / (scale + 1.0)
-    u1 = F.abs(u1)
-    u2 = F.abs(F.shiftright(row_hash(seed, *cols, F.lit(2)), 11).cast("double")) / scale
+    u1 = (F.shiftrightunsigned(row_hash(seed, *cols, F.lit(1)), 11).cast("double") + 1.0) / (scale + 1.0)
+    u2 = F.shiftrightunsigned(row_hash(seed, *cols, F.lit(2)), 11).cast("double") / scale
     return F.sqrt(F.lit(-2.0) * F.ln(u1)) * F.cos(F.lit(2 * math.pi) * u2)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -17,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark runs one task per core; NumPy inside a task should not start its own thread pool.
     "spark.executorEnv.OMP_NUM_THREADS": "1",
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
@@ -46,14 +49,16 @@ def build_session(master: str | None = None, app_name: str = "flowwatch",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``. Only when the
-    session has none (local runs and tests) a fresh local folder is created and registered.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``, which must be set.
+    Only a session that runs in one process may have none; it gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="flowwatch-ckpt-")
     sc.setCheckpointDir(configured)
@@ -74,15 +79,6 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{checkpoint_dir(spark).rstrip('/')}/flowwatch-output/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be listed from Python."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -112,3 +108,11 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path pattern on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return found is not None and len(found) > 0

@@ -18,7 +18,7 @@ REPORT_SCHEMA = ("device_id long, report_no long, detection_id long, attack_type
 
 def _write_reports(sink_dir: str, profiles: DataFrame, generator: ReportGenerator | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.filter(F.col("accepted")).select(
+        accepted = batch.select(
             "device_id", "report_no", "detection_id", F.col("predicted_label").alias("label"),
             "confidence", "prob_normal", "prob_ddos", "prob_botnet")
         write_batch(generate_reports(accepted, profiles, generator), f"{sink_dir}/reports",
@@ -31,12 +31,16 @@ def start_reports(spark: SparkSession, monitor_sink: str, profiles: DataFrame, s
                   trigger: dict | None = None) -> StreamingQuery:
     """Read accepted alerts from the monitor's gate sink and write one report per alert.
 
-    Each micro-batch overwrites its own output folder and the query is checkpointed, so every
-    accepted alert gets exactly one report across retries and restarts."""
+    Each micro-batch overwrites its own output folder, the query is checkpointed, and alerts that
+    the gate writes again are dropped, so every accepted alert gets exactly one report across
+    retries and restarts of either query."""
     ensure_dir(spark, f"{monitor_sink}/gate")
     gate = (spark.readStream.schema(OUTPUT_SCHEMA.replace("kind string, ", "") + ", batch_id int")
             .parquet(f"{monitor_sink}/gate"))
-    writer = (gate.drop("batch_id").writeStream
+    # A retried gate batch comes in new files. The state that drops its repeats holds one entry per
+    # accepted alert.
+    accepted = gate.drop("batch_id").filter("accepted").dropDuplicates(["device_id", "report_no"])
+    writer = (accepted.writeStream
               .foreachBatch(_write_reports(sink_dir, profiles, generator))
               .option("checkpointLocation", checkpoint))
     if trigger:

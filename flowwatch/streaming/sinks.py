@@ -9,28 +9,19 @@ each key (merge on read).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowwatch.session import local_path
+from flowwatch.session import has_files
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={int(batch_id)}")
 
 
-def _has_data(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    p = local_path(path)
-    return os.path.isdir(p) and any(n.startswith("batch_id=") for n in os.listdir(p))
-
-
 def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All rows of a sink (with their batch_id), or an empty frame of `schema`."""
-    if not _has_data(sink):
+    if not has_files(spark, f"{sink.rstrip('/')}/batch_id=*"):
         return spark.createDataFrame([], schema + ", batch_id int")
     return spark.read.schema(schema + ", batch_id int").parquet(sink)
 
