@@ -25,10 +25,20 @@ _POS_INF = ("inf", "+inf", "infinity", "+infinity")
 _NEG_INF = ("-inf", "-infinity")
 
 
+def _trimmed(c: Column) -> Column:
+    return F.trim(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
+def text_to_finite(c: Column) -> Column:
+    """The value of a text cell that is a finite number, else NULL."""
+    t = _trimmed(c)
+    return F.when(t.rlike(_NUMBER), finite_or_null(t.try_cast("double")))
+
+
 def text_to_number(c: Column) -> Column:
     """Parse an untrusted text cell: numbers give their value, infinity spellings give
     infinities, anything else (empty, NaN, n/a, '1,25', hex, dashes, NULL) gives 0."""
-    t = F.trim(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    t = _trimmed(c)
     low = F.lower(t)
     return (F.when(t.rlike(_NUMBER), t.try_cast("double"))
             .when(low.isin(*_POS_INF), F.lit(INF))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwatch.functions.labels import CLASS_NAMES
@@ -67,19 +67,41 @@ class CleaningFit:
     dropped_sparse: list[str]
     dropped_low_variance: list[str] = field(default_factory=list)
     medians: dict = field(default_factory=dict)
+    missing_rates: dict = field(default_factory=dict)
 
 
 def fit_cleaning(mapped: DataFrame, features: list[str] | None = None) -> CleaningFit:
     features = features or feature_columns(mapped)
-    rates = {r["feature"]: r["dropped"] for r in missing_rates(mapped, features).collect()}
-    sparse = [f for f in features if rates[f]]
-    dense = [f for f in features if not rates[f]]
+    rates = {r["feature"]: r for r in missing_rates(mapped, features).collect()}
+    sparse = [f for f in features if rates[f]["dropped"]]
+    dense = [f for f in features if not rates[f]["dropped"]]
     medians = {r["feature"]: r["median"] for r in feature_medians(mapped, dense).collect()}
     filled = fill_missing(mapped, dense, medians)
     var = filled.agg(*[F.var_samp(f).alias(f) for f in dense]).first().asDict() if dense else {}
     low = [f for f in dense if var.get(f) is not None and var[f] < LOW_VARIANCE_BELOW]
     kept = [f for f in dense if f not in low]
-    return CleaningFit(features, kept, sparse, low, medians)
+    return CleaningFit(features, kept, sparse, low, medians, {f: r["missing_rate"] for f, r in rates.items()})
+
+
+FIT_SCHEMA = ("position int, feature string, missing_rate double, median double, kept boolean, "
+              "reason string")
+
+
+def fit_as_table(spark: SparkSession, fit: CleaningFit) -> DataFrame:
+    """A fit as one row per raw feature, to be written and read by later jobs."""
+    reasons = dict.fromkeys(fit.dropped_sparse, "sparse") | dict.fromkeys(fit.dropped_low_variance, "low variance")
+    return spark.createDataFrame([(i, f, fit.missing_rates.get(f), fit.medians.get(f), f not in reasons, reasons.get(f))
+                                  for i, f in enumerate(fit.features, 1)], FIT_SCHEMA)
+
+
+def fit_from_table(table: DataFrame) -> CleaningFit:
+    """A fit that ``fit_as_table`` wrote; one row per feature, so reading it is bounded."""
+    rows = table.orderBy("position").collect()
+    pick = lambda want: [r["feature"] for r in rows if want(r)]
+    return CleaningFit(pick(lambda r: True), pick(lambda r: r["kept"]), pick(lambda r: r["reason"] == "sparse"),
+                       pick(lambda r: r["reason"] == "low variance"),
+                       {r["feature"]: r["median"] for r in rows if r["reason"] != "sparse"},
+                       {r["feature"]: r["missing_rate"] for r in rows})
 
 
 def fill_missing(df: DataFrame, features: list[str], medians: dict) -> DataFrame:
@@ -93,9 +115,8 @@ def dedup_first(df: DataFrame, features: list[str]) -> DataFrame:
     """One row per (class_id, features): the one with the smallest (source_file, file_row,
     record_id), and the group size in `copies`.
 
-    Grouping uses partial aggregation by a hash of the features first, so that most comparisons
-    end there, and a flood of identical flows that
-    holds a large share of the table is reduced on the map side before any shuffle.
+    Rows are compared by a hash of the features first, so that most comparisons end there. Partial
+    aggregation reduces a flood of identical flows on the map side before any shuffle.
     """
     first = F.struct("source_file", "file_row", "record_id")
     agg = df.groupBy(F.xxhash64("class_id", *features).alias("_h"), "class_id", *features).agg(F.min(first).alias("_k"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowwatch.operators import metrics, monitor, reports
+from flowwatch.operators import fleet, metrics, monitor, reports
 from flowwatch.session import checkpoint_dir, output_dir
 from flowwatch.sources.tables import DETECTIONS, THREAT_PROFILES, read_table
 
@@ -77,6 +77,18 @@ def devices_under_attack(spark: SparkSession, data_dir: str) -> DataFrame:
                                         monitor.health_score(ordered))
 
 
+def attack_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every true attack, whether the detector raised an alert and how long that took."""
+    return fleet.attack_detection_delay(_ordered(spark, data_dir))
+
+
+def fleet_attack_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour: devices under attack, new episodes, alerts and reports of the whole fleet."""
+    ordered = _ordered(spark, data_dir)
+    return fleet.fleet_attack_timeline(ordered, monitor.attack_episodes(ordered), monitor.threshold_alerts(ordered),
+                                       monitor.report_gate(ordered))
+
+
 def playbook_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canned incident report for every alert the report gate accepts."""
     gate = monitor.report_gate(_ordered(spark, data_dir))

@@ -17,7 +17,7 @@ from flowwatch.operators import cleaning, flows, profile, sampling, scaling
 from flowwatch.operators.cleaning import CleaningFit
 from flowwatch.operators.ordering import DEFAULT_CHUNK_ROWS
 from flowwatch.operators.sequences import sliding_windows
-from flowwatch.session import checkpoint_dir, output_dir
+from flowwatch.session import checkpoint_dir, has_files, output_dir
 from flowwatch.sources.tables import (FEATURE_CATALOG, FLOW_RECORDS, feature_columns,
                                       read_table)
 
@@ -45,15 +45,16 @@ class Cleaned:
     positions: dict
 
 
-def cleaned_flows(spark: SparkSession, flows_df: DataFrame, materialize: bool = True) -> Cleaned:
-    """Mapped flows, the fitted cleaning and the cleaned wide table (checkpointed, since every
-    downstream step reads it several times)."""
+def cleaned_flows(spark: SparkSession, flows_df: DataFrame, saved_fit: str | None = None) -> Cleaned:
+    """Mapped flows, the cleaning fit and the cleaned wide table (checkpointed, since every
+    downstream step reads it several times). Cleaning is fitted only when no saved fit is named."""
     mapped = flows.mapped_flows(flows_df)
-    fit = cleaning.fit_cleaning(mapped, feature_columns(flows_df))
-    wide = cleaning.clean(mapped, fit)
-    if materialize:
-        checkpoint_dir(spark)
-        wide = wide.checkpoint()
+    if saved_fit:
+        fit = cleaning.fit_from_table(spark.read.parquet(saved_fit))
+    else:
+        fit = cleaning.fit_cleaning(mapped, feature_columns(flows_df))
+    checkpoint_dir(spark)
+    wide = cleaning.clean(mapped, fit).checkpoint()
     return Cleaned(mapped, fit, wide, _positions(flows_df))
 
 
@@ -129,6 +130,17 @@ def clean_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/clean_flows")
 
 
+def saved_cleaning_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit cleaning once and save it: missing rate, median and verdict of every raw feature.
+
+    Profiling and scaling jobs take the written table's path as `saved_fit`."""
+    f = _flows(spark, data_dir)
+    out = output_dir(spark, "saved_cleaning_fit", out_dir)
+    fit = cleaning.fit_cleaning(flows.mapped_flows(f), feature_columns(f))
+    cleaning.fit_as_table(spark, fit).write.mode("overwrite").parquet(f"{out}/cleaning_fit")
+    return spark.read.parquet(f"{out}/cleaning_fit")
+
+
 def _report(spark: SparkSession, flows_df: DataFrame, c: Cleaned) -> DataFrame:
     counts = c.mapped.groupBy("class_id").count().collect()
     by_class = {r["class_id"]: r["count"] for r in counts}
@@ -150,14 +162,14 @@ def dedup_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedup_flows(flows.mapped_flows(f), feature_columns(f))
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """Balanced class weights over the cleaned flows."""
-    return cleaning.class_weights(cleaned_flows(spark, _flows(spark, data_dir)).wide)
+    return cleaning.class_weights(cleaned_flows(spark, _flows(spark, data_dir), saved_fit).wide)
 
 
-def label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_correlation(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """Kept features ranked by |Pearson r| with the class id."""
-    return _ranking(cleaned_flows(spark, _flows(spark, data_dir)))
+    return _ranking(cleaned_flows(spark, _flows(spark, data_dir), saved_fit))
 
 
 def select_top_features(spark: SparkSession, data_dir: str, k: int = TOP_K,
@@ -170,21 +182,21 @@ def select_top_features(spark: SparkSession, data_dir: str, k: int = TOP_K,
     return spark.read.parquet(f"{out}/feature_list")
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """Pearson matrix of the 20 features most correlated with the class."""
-    c = cleaned_flows(spark, _flows(spark, data_dir))
+    c = cleaned_flows(spark, _flows(spark, data_dir), saved_fit)
     return profile.correlation_matrix(c.wide, profile.top_features(_ranking(c), PROFILE_TOP))
 
 
-def winsorize_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def winsorize_by_class(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """Per class: 1% and 99% bounds of the six most class-correlated features."""
-    c = cleaned_flows(spark, _flows(spark, data_dir))
+    c = cleaned_flows(spark, _flows(spark, data_dir), saved_fit)
     return profile.winsorize_bounds(c.mapped, profile.top_features(_ranking(c), WINSOR_TOP))
 
 
-def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_histogram(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """Per class density histograms (60 bins) of the six top features after clipping."""
-    c = cleaned_flows(spark, _flows(spark, data_dir))
+    c = cleaned_flows(spark, _flows(spark, data_dir), saved_fit)
     top = profile.top_features(_ranking(c), WINSOR_TOP)
     bounds = profile.winsorize_bounds(c.mapped, top)
     return profile.feature_histogram(c.mapped, top, bounds)
@@ -203,15 +215,15 @@ def _splits(spark: SparkSession, c: Cleaned) -> DataFrame:
     return split.checkpoint()
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """Cleaned flows assigned 70/15/15 to train, validation and test within each class."""
-    c = cleaned_flows(spark, _flows(spark, data_dir))
+    c = cleaned_flows(spark, _flows(spark, data_dir), saved_fit)
     return _splits(spark, c).select("record_id", F.col("class_id").cast("int"), "split")
 
 
-def split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_distribution(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """Rows per split and class with the class share inside the split."""
-    c = cleaned_flows(spark, _flows(spark, data_dir))
+    c = cleaned_flows(spark, _flows(spark, data_dir), saved_fit)
     counts = _splits(spark, c).groupBy("split", "class_id").agg(F.count(F.lit(1)).alias("n"))
     # At most three splits times three classes: a window over the split is tiny.
     return counts.select("split", F.col("class_id").cast("int"), "n",
@@ -219,9 +231,10 @@ def split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("pct"))
 
 
-def minmax_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def minmax_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+               saved_fit: str | None = None) -> DataFrame:
     """Per-feature min and max over the training split, for the model feature list."""
-    c = cleaned_flows(spark, _flows(spark, data_dir))
+    c = cleaned_flows(spark, _flows(spark, data_dir), saved_fit)
     top = profile.top_features(_ranking(c), TOP_K)
     train = _splits(spark, c).filter(F.col("split") == "train")
     scaler = scaling.minmax_fit(train, top)
@@ -230,9 +243,9 @@ def minmax_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.parquet(f"{out}/scaler")
 
 
-def minmax_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def minmax_transform(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """All splits scaled with the train-fitted bounds (no clipping)."""
-    c = cleaned_flows(spark, _flows(spark, data_dir))
+    c = cleaned_flows(spark, _flows(spark, data_dir), saved_fit)
     top = profile.top_features(_ranking(c), TOP_K)
     split = _splits(spark, c)
     lits = scaling.scaler_literals(scaling.minmax_fit(split.filter(F.col("split") == "train"), top))
@@ -240,10 +253,10 @@ def minmax_transform(spark: SparkSession, data_dir: str) -> DataFrame:
                         scaling.minmax_transform_array(split, lits).alias("features"))
 
 
-def catalog_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_scaler(spark: SparkSession, data_dir: str, saved_fit: str | None = None) -> DataFrame:
     """Min-max scaler over the saved catalog features, fitted on the training split of the
     cleaned flows; a catalog feature that cleaning dropped gets min 0 and max 1."""
-    c = cleaned_flows(spark, _flows(spark, data_dir))
+    c = cleaned_flows(spark, _flows(spark, data_dir), saved_fit)
     catalog = read_table(spark, data_dir, FEATURE_CATALOG).orderBy("position").collect()
     names = [r["feature"] for r in catalog]
     positions = {r["feature"]: r["position"] for r in catalog}
@@ -320,13 +333,13 @@ def prepare_training_set(spark: SparkSession, data_dir: str, out_dir: str | None
     summary = summarize_windows(written, len(ts.features))
     return (rows.join(summary, "split", "left")
             .select("split", "rows",
-                    F.greatest(F.col("rows") - 9, F.lit(0)).cast("long").alias("windows"),
+                    F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
                     F.lit(len(ts.features)).cast("int").alias("features"),
                     "min_value", "max_value"))
 
 
 def verify_windows(spark: SparkSession, windows: DataFrame, n_features: int) -> DataFrame:
-    """Presence, window count, step and feature counts and value range per expected split."""
+    """Presence, window count, step and feature counts, value range and first problem per split."""
     steps = F.size("window")
     per = windows.groupBy("split").agg(
         F.count(F.lit(1)).alias("windows"),
@@ -336,16 +349,25 @@ def verify_windows(spark: SparkSession, windows: DataFrame, n_features: int) ->
         F.min(F.array_min(F.flatten("window"))).alias("min_value"),
         F.max(F.array_max(F.flatten("window"))).alias("max_value"))
     expected = spark.createDataFrame([(s,) for s in sampling.SPLITS], "split string")
-    joined = expected.join(per, "split", "left")
     present = F.coalesce(F.col("windows"), F.lit(0)) > 0
-    in_range = F.when(F.col("split") == "train",
-                      (F.col("min_value") >= 0) & (F.col("max_value") <= 1)).otherwise(F.lit(True))
-    ok = (present & (F.col("window_len") == F.array(F.lit(10)))
-          & (F.col("width") == F.array(F.lit(n_features))) & in_range)
-    return joined.select("split", present.alias("present"),
-                         F.coalesce(F.col("windows"), F.lit(0)).cast("long").alias("windows"),
-                         F.col("window_len").cast("array<int>"), F.col("width").cast("array<int>"),
-                         "min_value", "max_value", F.coalesce(ok, F.lit(False)).alias("ok"))
+    outside = (F.col("split") == "train") & ((F.col("min_value") < 0) | (F.col("max_value") > 1))
+    problem = (F.when(~present, F.lit("missing"))
+               .when(F.col("window_len") != F.array(F.lit(10)), F.lit("window length"))
+               .when(F.col("width") != F.array(F.lit(n_features)), F.lit("width"))
+               .when(outside, F.lit("value range")))
+    sizes = lambda c: F.coalesce(F.col(c), F.array()).cast("array<int>").alias(c)
+    return expected.join(per, "split", "left").select(
+        "split", present.alias("present"), F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
+        sizes("window_len"), sizes("width"), "min_value", "max_value", problem.isNull().alias("ok"), problem.alias("problem"))
+
+
+def check_stored_training_set(spark: SparkSession, stored: str) -> DataFrame:
+    """Check a training set that ``prepare_training_set`` stored, reading it only."""
+    lacking = [t for t in ("windows", "feature_list", "scaler") if not has_files(spark, f"{stored}/{t}/*")]
+    if lacking:
+        raise FileNotFoundError(f"the training set in {stored} lacks {', '.join(lacking)}")
+    windows = spark.read.parquet(f"{stored}/windows")
+    return verify_windows(spark, windows, spark.read.parquet(f"{stored}/feature_list").count())
 
 
 def verify_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -353,7 +375,7 @@ def verify_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ts = build_training_set(spark, _flows(spark, data_dir))
     out = output_dir(spark, "verify_dataset", out_dir)
     write_training_set(spark, ts, out)
-    return verify_windows(spark, spark.read.parquet(f"{out}/windows"), len(ts.features))
+    return check_stored_training_set(spark, out).drop("problem")
 
 
 def _test_pools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ FLOW_RECORDS = "flow_records"
 FLOW_LOG = "flow_log"
 DETECTIONS = "detections"
 UPLOADED_FLOWS = "uploaded_flows"
+CAPTURE_LINES = "capture_lines"
 FEATURE_CATALOG = "feature_catalog"
 MODEL_PARAMS = "model_params"
 THREAT_PROFILES = "threat_profiles"
