@@ -22,7 +22,9 @@ def distribution_distance(train: DataFrame, new: DataFrame, features: list[str])
     checkpoint_dir(spark)
 
     def values(side: DataFrame, is_new: int) -> DataFrame:
-        return side.filter("value IS NOT NULL").select("feature", (F.col("value") + F.lit(0.0)).alias("value"), F.lit(is_new).cast("long").alias("is_new"))
+        # Adding zero makes the two zeros of floating point one value.
+        return side.filter("value IS NOT NULL").select(
+            "feature", (F.col("value") + F.lit(0.0)).alias("value"), F.lit(is_new).cast("long").alias("is_new"))
 
     counts = (values(train, 0).unionByName(values(new, 1)).groupBy("feature", "value")
               .agg(F.sum(1 - F.col("is_new")).alias("a"), F.sum("is_new").alias("b"))

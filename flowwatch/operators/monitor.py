@@ -167,13 +167,21 @@ def _compose_chunk_prefix(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Clamp-and-add fold inside one chunk, from its start value."""
+    """Clamp-and-add fold inside one chunk, from its start value.
+
+    Steps are clamp maps (see ``_compose_chunk_prefix``) and maps compose, so all prefixes come
+    from a scan that doubles its reach in every pass.
+    """
     pdf = pdf.sort_values(SEQ)
-    h = int(pdf["_start"].iloc[0])
-    out = np.empty(len(pdf), dtype="int64")
-    for i, step in enumerate(pdf["_step"].tolist()):
-        h = min(HEALTH_MAX, max(0, h + step))
-        out[i] = h
+    add = pdf["_step"].to_numpy(dtype="int64").copy()
+    low, high = np.zeros_like(add), np.full_like(add, HEALTH_MAX)
+    reach = 1
+    while reach < len(add):
+        a, lo, hi = add[reach:], low[reach:], high[reach:]
+        joined = (add[:-reach] + a, np.clip(low[:-reach] + a, lo, hi), np.clip(high[:-reach] + a, lo, hi))
+        add[reach:], low[reach:], high[reach:] = joined
+        reach *= 2
+    out = np.clip(int(pdf["_start"].iloc[0]) + add, low, high)
     return pd.DataFrame({DEVICE: pdf[DEVICE].to_numpy(), SEQ: pdf[SEQ].to_numpy(),
                          "detection_id": pdf["detection_id"].to_numpy(),
                          "_ts_us": pdf["_ts_us"].to_numpy(), "_tenths": out})
@@ -384,17 +392,14 @@ def devices_under_attack(episodes: DataFrame, health: DataFrame) -> DataFrame:
     """Episodes holding at least one alert, with the health just before and at their end.
 
     Input: ``attack_episodes`` (with its alert counts) and ``health_score``. Health is looked up
-    by equi-joins on (device, position), never by a range join.
+    by one equi-join on (device, position) for both ends of an episode.
     """
-    h = health.select(DEVICE, SEQ, "health")
     hit = episodes.filter(F.col("alerts") > 0)
-    before = (hit.select(DEVICE, "episode_no", (F.col("first_seq") - 1).alias(SEQ))
-              .join(h, [DEVICE, SEQ], "left")
-              .select(DEVICE, "episode_no",
-                      F.coalesce(F.col("health"), F.lit(100.0)).alias("health_before")))
-    after = (hit.select(DEVICE, "episode_no", F.col("last_seq").alias(SEQ))
-             .join(h, [DEVICE, SEQ]).select(DEVICE, "episode_no",
-                                             F.col("health").alias("health_after")))
-    return (hit.join(before, [DEVICE, "episode_no"]).join(after, [DEVICE, "episode_no"])
+    ends = hit.select("*", F.explode(F.array(F.col("first_seq") - 1, F.col("last_seq"))).alias(SEQ))
+    at = lambda position: F.max(F.when(F.col(SEQ) == position, F.col("health")))
+    keep = [DEVICE, "episode_no", "start_ts", "end_ts", "first_label", "alerts", "is_open", "first_seq", "last_seq"]
+    return (ends.join(health.select(DEVICE, SEQ, "health"), [DEVICE, SEQ], "left").groupBy(*keep)
+            .agg(F.coalesce(at(F.col("first_seq") - 1), F.lit(100.0)).alias("health_before"),
+                 at(F.col("last_seq")).alias("health_after"))
             .select(DEVICE, "episode_no", "start_ts", "end_ts", "first_label", "alerts",
                     "health_before", "health_after", "is_open"))

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowwatch.functions.labels import CLASS_NAMES
 from flowwatch.operators.ordering import chunked, number_rows
 
 TRAIN_PCT = 70
@@ -95,8 +96,9 @@ def resample_with_jitter(pools: DataFrame, n: int, sigma: float = 0.01, seed: in
     numbered = random_sequence(pools, "class_id", seed, id_col, chunk_rows, seq_col="_idx",
                                repartition=False)
     sizes = numbered.groupBy("class_id").agg(F.max("_idx").alias("_size"))
-    draws = (sizes.withColumn("draw", F.explode(F.sequence(F.lit(1).cast("long"),
-                                                           F.lit(int(n)).cast("long"))))
+    classes = F.explode(F.array(*[F.lit(i).cast("int") for i in range(len(CLASS_NAMES))]))
+    draws = (pools.sparkSession.range(1, int(n) + 1).select(F.col("id").alias("draw"), classes.alias("class_id"))
+             .join(F.broadcast(sizes), "class_id")
              .withColumn("_idx", F.pmod(row_hash(seed, "class_id", "draw"), F.col("_size")) + 1))
     picked = draws.join(numbered.select("class_id", "_idx", "features"), ["class_id", "_idx"])
     jitter = F.transform("features", lambda x, j: F.least(F.greatest(

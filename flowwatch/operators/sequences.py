@@ -33,15 +33,20 @@ def sliding_windows(chunked_rows: DataFrame, key: str | Sequence[str], vector: s
     (`size` vectors, oldest first) and the `carry` columns of its last row.
 
     Input: rows with `seq_col` and the chunk column (see ``ordering.chunked``)."""
-    if chunk_rows < size:
-        raise ValueError("chunk_rows must be at least the window size")
     keys = [key] if isinstance(key, str) else list(key)
-    cols = [*keys, CHUNK, seq_col, vector, *carry]
-    base = chunked_rows.select(*cols).withColumn("_halo", F.lit(False))
-    in_chunk = F.col(seq_col) - 1 - F.col(CHUNK) * F.lit(chunk_rows)
-    halo = (chunked_rows.filter(in_chunk >= F.lit(chunk_rows - (size - 1))).select(*cols)
-            .withColumn(CHUNK, F.col(CHUNK) + 1).withColumn("_halo", F.lit(True)))
     w = Window.partitionBy(*keys, CHUNK).orderBy(seq_col).rowsBetween(-(size - 1), 0)
-    win = base.unionByName(halo).withColumn("window", F.collect_list(vector).over(w))
+    rows = with_halo(chunked_rows, keys, [seq_col, vector, *carry], chunk_rows, size, seq_col)
+    win = rows.withColumn("window", F.collect_list(vector).over(w))
     return (win.filter(~F.col("_halo") & (F.size("window") == size))
             .select(*keys, seq_col, "window", *carry))
+
+
+def with_halo(chunked_rows: DataFrame, keys: list[str], cols: Sequence[str], chunk_rows: int,
+              size: int = WINDOW, seq_col: str = SEQ) -> DataFrame:
+    """Each chunk's rows and, marked `_halo`, the size - 1 rows before them."""
+    if chunk_rows < size:
+        raise ValueError("chunk_rows must be at least the window size")
+    base = chunked_rows.select(*keys, CHUNK, *cols)
+    in_chunk = F.col(seq_col) - 1 - F.col(CHUNK) * F.lit(chunk_rows)
+    halo = base.filter(in_chunk >= F.lit(chunk_rows - (size - 1))).withColumn(CHUNK, F.col(CHUNK) + 1)
+    return base.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
