@@ -10,8 +10,8 @@ Rows whose id is already stored are dropped (the earliest delivery of an id wins
 id column of the stored history is read for that. For every device in the batch, the rows from the batch's
 earliest event key onwards (new rows, plus stored rows after that key when late rows arrive)
 are renumbered and their health is folded again from the last stored row before that key. An
-in-order batch therefore only touches its new rows; a late row rewrites the device's suffix
-after it. Versions are written per batch id with overwrite, so a retried batch replaces its own
+in-order batch therefore only writes its new rows, though it reads the stored history of its
+devices to place them; a late row rewrites the device's suffix after it. Versions are written per batch id with overwrite, so a retried batch replaces its own
 output, and readers keep the latest version of each key.
 """
 
