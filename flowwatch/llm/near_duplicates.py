@@ -5,7 +5,8 @@ bits. Distinct fingerprints therefore meet in one bucket per pair of blocks. Wit
 pivot table holds the Hamming distance of each fingerprint to many reference fingerprints: by the
 triangle inequality, pairs whose distances to any of them differ by more than `max_bits` are
 discarded, and the survivors are verified bit by bit. A bucket passes on only links that join
-groups not joined yet, never all its pairs.
+groups not joined yet, never all its pairs. Crowded buckets are divided by a further block of bits,
+on at least one of which any two of their fingerprints within `max_bits` agree.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -29,6 +30,10 @@ PIVOTS = np.random.default_rng(SEED).integers(0, 2 ** 64, 16, dtype=np.uint64)
 COUNTED = 1 << 16
 # Neighbours in pivot order that are compared before a bucket turns to what is still unlinked.
 NEAR_STEPS = 32
+# Fingerprints that share a bucket before it is divided, and bucket rows per task.
+CROWDED, TASK_ROWS = 250_000, 2_000_000
+# Crowded buckets up to this number are sent to all tasks.
+SENT_BUCKETS = 1_000_000
 
 
 def simhash(text: bytes, shingle_words: int = 3) -> int:
@@ -126,20 +131,49 @@ def bucket_links(bucket: np.ndarray, prints: np.ndarray, max_bits: int) -> list[
     return [(int(order[i]), int(order[j])) for i, j in links]
 
 
-def _block_masks(max_bits: int) -> list[int]:
-    """For each pair of blocks the bits that both hold, as signed numbers."""
-    cuts = np.linspace(0, 64, max_bits + 3).round().astype(int).tolist()
-    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return [m - (1 << 64) if m >> 63 else m for m in (x | y for x, y in combinations(blocks, 2))]
+def _blocks(bits: list[int], n: int) -> list[int]:
+    """The given bits, divided evenly into n masks."""
+    cuts = np.linspace(0, len(bits), n + 1).round().astype(int).tolist()
+    return [sum(1 << b for b in bits[i:j]) for i, j in zip(cuts, cuts[1:])]
+
+
+def _masks(max_bits: int) -> list[tuple[int, list[int]]]:
+    """For each pair of blocks the bits that both hold, and the same with each block of the other bits."""
+    pairs = [x | y for x, y in combinations(_blocks(list(range(64)), max_bits + 2), 2)]
+    return [(m, [m | x for x in _blocks([b for b in range(64) if not m >> b & 1], max_bits + 1)]) for m in pairs]
+
+
+def _masked(mask: int) -> Column:
+    return F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
+
+
+def _buckets(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, bucket) such that any two fingerprints within the distance share a bucket."""
+    masks = _masks(max_bits)
+    keys = F.array(*[F.struct(F.lit(i).alias("pair"), _masked(m).alias("bits")) for i, (m, _) in enumerate(masks)])
+    keyed = (prints.select("fingerprint", F.explode(keys).alias("key"))
+             .select("fingerprint", F.col("key.pair").alias("pair"), F.xxhash64("key").alias("bucket")))
+    crowded = saved(keyed.groupBy("bucket").count().where(F.col("count") > CROWDED).select("bucket"))
+    n = crowded.count()
+    if not n:
+        return keyed.select("fingerprint", "bucket")
+    if n <= SENT_BUCKETS:
+        crowded = F.broadcast(crowded)
+    finer = F.array(*[F.array(*[F.xxhash64(F.lit(i), F.lit(j), _masked(m)) for j, m in enumerate(more)])
+                      for i, (_, more) in enumerate(masks)])
+    return (keyed.join(crowded, "bucket", "left_anti").select("fingerprint", "bucket")
+            .unionByName(keyed.join(crowded, "bucket", "left_semi")
+                         .select("fingerprint", F.explode(finer[F.col("pair")]).alias("bucket"))))
 
 
 def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints differing in at most `max_bits` bits."""
-    ship_package(prints.sparkSession)
-    keys = F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-                     for i, m in enumerate(_block_masks(max_bits))])
-    bucketed = (prints.select("fingerprint", F.explode(keys).alias("key"))
-                .select("fingerprint", F.xxhash64("key").alias("bucket")).repartition("bucket"))
+    spark = prints.sparkSession
+    ship_package(spark)
+    bucketed = _buckets(prints, max_bits)
+    tasks = bucketed.count() // TASK_ROWS + 1
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = bucketed.repartition(tasks, "bucket") if tasks > usual else bucketed.repartition("bucket")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]

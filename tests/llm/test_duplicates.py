@@ -65,6 +65,27 @@ def test_dense_bucket_is_connected_like_all_pairs(monkeypatch, steps):
     assert len(links) < len(prints)
 
 
+@pytest.mark.parametrize("crowded", [5, 10 ** 6])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, crowded):
+    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
+    rng = np.random.default_rng(4)
+    flips = np.array([sum(1 << int(b) for b in rng.choice(64, 4, replace=False)) for _ in range(150)], np.uint64)
+    prints = np.unique(np.concatenate([flips ^ np.uint64(2 ** 63 + 77), rng.integers(0, 2 ** 64, 30, dtype=np.uint64)]))
+    prints = np.unique(np.concatenate([prints, prints[::2] ^ np.uint64(0b111 << 30), prints[::3] ^ np.uint64(1 << 63 | 1)]))
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
+    links = near_duplicates.similar_fingerprints(table, 3).collect()
+    place = {int(p): i for i, p in enumerate(prints.view(np.int64))}
+    root = list(range(len(prints)))
+    for _ in links:
+        before = list(root)
+        for a, b in links:
+            i, j = place[a], place[b]
+            root[i] = root[j] = min(root[i], root[j])
+        if before == root:
+            break
+    assert root == _groups([int(p) for p in prints], 3)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
