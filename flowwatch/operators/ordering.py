@@ -122,8 +122,8 @@ def key_totals(df: DataFrame, key: str | Sequence[str], seq_col: str = SEQ) -> D
 def earliest_delivery(df: DataFrame, id_col: str, keep: Sequence[str],
                       arrival: str = "received_at") -> DataFrame:
     """One row per id: the earliest delivered (smallest arrival time, then the kept columns in
-    order as tie-breakers, NULLs first). A hash aggregate with partial aggregation, so an id
-    delivered many times costs no more than one delivered once."""
+    order as tie-breakers, NULLs first). Copies are aggregated before the shuffle, so an id
+    delivered many times is no heavier than others."""
     rest = [c for c in keep if c != id_col]
     order = F.struct(F.col(arrival), *[F.col(c) for c in rest])
     return (df.groupBy(id_col).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), order).alias("_r"))

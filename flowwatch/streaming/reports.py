@@ -14,6 +14,8 @@ from flowwatch.streaming.sinks import read_sink, write_batch
 
 REPORT_SCHEMA = ("device_id long, report_no long, detection_id long, attack_type string, "
                  "confidence_pct double, report string, source string")
+# Gate files that one micro-batch reads, so that a backlog is worked off in steps.
+MOST_FILES = 1000
 
 
 def _write_reports(sink_dir: str, profiles: DataFrame, generator: ReportGenerator | None):
@@ -36,7 +38,7 @@ def start_reports(spark: SparkSession, monitor_sink: str, profiles: DataFrame, s
     retries and restarts of either query."""
     ensure_dir(spark, f"{monitor_sink}/gate")
     gate = (spark.readStream.schema(OUTPUT_SCHEMA.replace("kind string, ", "") + ", batch_id int")
-            .parquet(f"{monitor_sink}/gate"))
+            .option("maxFilesPerTrigger", MOST_FILES).parquet(f"{monitor_sink}/gate"))
     # A retried gate batch comes in new files. The state that drops its repeats holds one entry per
     # accepted alert.
     accepted = gate.drop("batch_id").filter("accepted").dropDuplicates(["device_id", "report_no"])
