@@ -152,6 +152,8 @@ def _by_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [np.frombuffer(b, STRETCH) for batch in batches for b in batch.column(1).to_pylist()]
     if parts:
         rows = _sorted_by(np.concatenate(parts), "anchor", "content", "doc_id", "text_check", "start")
+        # A row that repeats id and text brings the same places again, which repeat nothing.
+        rows = rows[~_repeats(rows, "anchor", "content", "doc_id", "text_check", "start")]
         later = _repeats(rows, "anchor", "content")
         yield _places(rows[later], wanted=False)
         rows = rows[~later]
@@ -193,7 +195,8 @@ def _later_windows(rows: list[tuple[int, int, int, int, bytes]]) -> Iterator[tup
 
 def _by_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Later windows of a shard, found anchor by anchor in suffix arrays of bounded size."""
-    rows = sorted((tuple(r.values()) for batch in batches for r in batch.to_pylist()), key=lambda r: r[0])
+    # A set, since rows that repeat id and text bring the same places again.
+    rows = sorted({tuple(r.values()) for batch in batches for r in batch.to_pylist()}, key=lambda r: r[0])
     group, size = [], 0
     for i, row in enumerate(rows):
         group.append(row)
@@ -277,8 +280,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .groupBy("doc_id", "text_check")
         .agg(F.collect_list(F.when(F.col("anchor").isNull(), span)).alias("spans"),
              F.collect_list(F.when(F.col("anchor").isNotNull(), F.struct("anchor", "start", "size"))).alias("wanted")))
-    # Dealt once by document, for both joins below.
-    dealt = texts.repartition(tasks, "doc_id", "text_check")
+    # Dealt once by document, for both joins below. Rows without an id take part in neither; were they
+    # dealt too, or came they last in the union, the joins would no longer share one shuffle.
+    dealt = known.repartition(tasks, "doc_id", "text_check")
     stretch = F.substring(F.col("text"), (F.col("w.start") + 1).cast("int"), F.col("w.size").cast("int"))
     wanted = (dealt.join(marks.where(F.size("wanted") > 0).select("doc_id", "text_check", "wanted"), ["doc_id", "text_check"])
               .select("doc_id", "text_check", "text", F.explode("wanted").alias("w"))
@@ -288,6 +292,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     every = (dealt.join(marks.select("doc_id", "text_check", "spans"), ["doc_id", "text_check"], "left")
              .join(more, ["doc_id", "text_check"], "left")
              .select("doc_id", "text", F.concat(F.coalesce("spans", F.array()), F.coalesce("more", F.array())).alias("spans")))
+    whole = texts.where("doc_id IS NULL").select("doc_id", "text", F.array().cast(every.schema["spans"].dataType).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -300,4 +305,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, pa.binary())],
                                   ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return every.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return whole.unionByName(every).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -128,6 +128,19 @@ def test_repeated_passages_match_string_by_string(docs, rows, monkeypatch, piece
             assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"]]
 
 
+def test_repeated_rows_keep_their_text(spark):
+    """Passages go only where they repeat another place, also in stretches that differ around them."""
+    rng = np.random.default_rng(6)
+    letters = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8)).decode()
+    alone, shared = letters(700), letters(400)
+    texts = {1: alone, 2: letters(90) + shared + letters(90), 3: letters(50) + shared[60:330] + letters(70), 4: shared[:250]}
+    docs = spark.createDataFrame([(i, t) for i, t in texts.items() for _ in range(3)], "doc_id long, text string").repartition(4)
+    want = dict(zip(texts, _without_repeats([t.encode() for t in texts.values()])))
+    got = repeated_passages.remove_repeated_passages(docs).collect()
+    assert sorted(r["doc_id"] for r in got) == sorted([*texts] * 3)
+    assert all((r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"]] for r in got)
+
+
 def test_boilerplate_stays_in_one_place(docs, rows):
     cleaned = line_dedup.remove_boilerplate(docs, min_sites=10)
     assert cleaned.columns == docs.columns and cleaned.count() == len(rows)
