@@ -110,13 +110,17 @@ def score(text: bytes, lexicon: Lexicon) -> float:
 
 
 def _pruned(candidates: list[tuple[str, int, float]]) -> tuple[tuple[str, float], ...]:
-    """Of terms that contain each other, the one that explains most toxic documents best."""
+    """Of terms that match the same words, the one that explains most toxic documents best.
+
+    A whole word and the beginning spelled like it share no word, so both can stay.
+    """
     chosen: dict[str, float] = {}
     begun: set[str] = set()
     for term, toxic, weight in sorted(candidates, key=lambda c: (-c[1] * c[2], -len(c[0]), c[0])):
-        if term not in begun and not any(term[:i] in chosen for i in range(SHORTEST, len(term))):
+        wider = [term[:i] for i in range(SHORTEST, len(term) - term.endswith(" "))]
+        if term not in begun and not any(w in chosen for w in wider):
             chosen[term] = weight
-            begun.update(term[:i] for i in range(1, len(term) + 1))
+            begun.update(wider)
     return tuple(sorted(chosen.items()))
 
 

@@ -50,6 +50,17 @@ def test_toxicity_is_learned_and_folded(labelled):
     assert left.columns == docs.columns and {2000, 2001} <= {r["doc_id"] for r in left.collect()}
 
 
+def test_word_is_found_beside_its_longer_forms(spark):
+    """Made-up insults: longer forms are more frequent than the word, and its beginning is common in clean texts."""
+    forms = ["zonkers", "zonkish", "zonk", "zonking", "zone"]
+    docs = [(i, f"you {forms[i % 5]} there") for i in range(600)]
+    labels = [(i, int(i % 5 < 4)) for i in range(600)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = {w: [t for t, _ in lexicon.terms if toxicity.term_places(f" {w} ", lexicon._replace(terms=((t, 1.0),)))] for w in forms}
+    assert {w: len(t) for w, t in found.items()} == {"zonkers": 1, "zonkish": 1, "zonk": 1, "zonking": 1, "zone": 0}
+
+
 def test_held_out_labels_change_nothing(labelled):
     docs, labels = labelled
     held_out = fold("doc_id", toxicity.FOLDS) == toxicity.HELD_OUT
