@@ -7,6 +7,7 @@ are chained into one covered span, so a notice is also found with words changed
 
 from __future__ import annotations
 
+import pkgutil
 from functools import lru_cache
 from itertools import repeat
 
@@ -37,8 +38,27 @@ NOTICES = [
     ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("all-rights-reserved", "All rights reserved"),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "Licensed under CC0 1.0"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    *((f"cc-by-{short}", text) for short, long in [("sa", "ShareAlike"), ("nd", "NoDerivatives"), ("nc-sa", "NonCommercial-ShareAlike"),
+                                                   ("nc-nd", "NonCommercial-NoDerivatives")]
+      for text in (f"Licensed under CC BY-{short} 4.0",
+                   f"This work is licensed under a Creative Commons Attribution-{long} 4.0 International License")),
 ]
 
+# Whole licence texts, as files in the folder `licenses`.
+WHOLE = {"apache": "apache", "bsd": "bsd", "cc0": "cc0", "gpl-2": "gpl", "gpl-3": "gpl", "isc": "isc", "lgpl-2": "lgpl",
+         "lgpl-3": "lgpl", "mit": "mit", "mpl": "mpl", "unlicense": "unlicense", "zlib": "zlib"}
+
+# Words that make another licence of a notice: a span has the same ones as its notice.
+DECISIVE = "noncommercial sharealike noderivatives nc sa nd lesser affero"
+
 # Shortest run of words that counts as part of a notice, most text words between two runs of a
 # chain, and the share of a notice's words that a chain must hold.
 LEAST_RUN, MOST_GAP, LEAST_COVER = 3, 5, 0.75
@@ -55,6 +75,7 @@ class NoticeAutomaton:
                         for label, text in notices]
         named = [(label, [self.numbers.setdefault(w, len(self.numbers)) for w in folded_words(text.encode())])
                  for text, label in phrases.items()]
+        self.decisive = {self.numbers.setdefault(w, len(self.numbers)) for w in folded_words(DECISIVE.encode())}
         for t, (_, words) in enumerate([*self.notices, *named]):
             last = 0
             for i, w in enumerate(words):
@@ -127,17 +148,20 @@ class NoticeAutomaton:
                         places.append((label, i + 1 - size))
             if n >= LEAST_RUN:
                 runs.append((b - n, b, state))
-        return len(words), places, self._chains(runs)
+        return len(words), places, self._chains(runs, ids)
+
+    def _chains(self, runs: list[tuple[int, int, int]], ids: np.ndarray) -> list[tuple[str, int, int, float]]:
+        """Runs joined by notice wherever they go on in both the text and the notice.
 
-    def _chains(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Runs joined by notice wherever they go on in both the text and the notice."""
+        Of notices that claim the same words, the one stays that holds most of them.
+        """
         spans, going = [], {}
 
         def close(notice: int) -> None:
             first, end, _, held = going.pop(notice)
             label, words = self.notices[notice]
-            if held >= LEAST_COVER * len(words):
-                spans.append((label, first, end - first, min(1.0, held / len(words))))
+            if held >= LEAST_COVER * len(words) and self.decisive.intersection(ids[first:end].tolist()) == self.decisive.intersection(words):
+                spans.append((held, label, first, end - first, min(1.0, held / len(words))))
 
         for first, end, state in runs:
             for notice, at in self.ends[state]:
@@ -149,26 +173,35 @@ class NoticeAutomaton:
                 going[notice] = (before[0], end, at, before[3] + fresh) if before else (first, end, at, fresh)
         for notice in list(going):
             close(notice)
-        return sorted(spans, key=lambda s: (s[1], s[2], s[0]))
+        best: list[tuple[str, int, int, float]] = []
+        for _, *span in sorted(spans, key=lambda s: (-s[0], -s[4], s[3], s[2], s[1])):
+            _, first, n, _ = span
+            if all(2 * (min(first + n, a + m) - max(first, a)) <= min(n, m) for _, a, m, _ in best):
+                best.append(tuple(span))
+        return sorted(best, key=lambda s: (s[1], s[2], s[0]))
 
 
-@lru_cache(maxsize=1)
-def notice_automaton() -> NoticeAutomaton:
-    return NoticeAutomaton(PHRASES, NOTICES)
+@lru_cache(maxsize=2)
+def notice_automaton(more: tuple[tuple[str, str], ...] = ()) -> NoticeAutomaton:
+    """The automaton of all known notices and licence texts, and of more as (label, text)."""
+    whole = [(label, pkgutil.get_data("flowwatch.llm", f"licenses/{name}.txt").decode()) for name, label in WHOLE.items()]
+    return NoticeAutomaton(PHRASES, [*NOTICES, *whole, *more])
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  more: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """Licences named or declared in each document: (doc_id, n_words, phrases, notices).
 
     `phrases` lists every place of a licence's name as (label, first_word), `notices` the covered
-    spans as (label, first_word, words, cover), cover being the share of the notice's words. Null and
+    spans as (label, first_word, words, cover), cover being the share of the notice's words. `more`
+    adds notices or licence texts as (label, text) to the known ones. Null and
     empty texts have no words. One row comes out per row that goes in, repeated ones included.
     """
     phrase = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64())]))
     notice = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("words", pa.int64()), ("cover", pa.float64())]))
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        automaton = notice_automaton()
+        automaton = notice_automaton(more)
         rows = [automaton.scan(t or b"") for t in batch.column(1).to_pylist()]
         return pa.record_batch({
             "doc_id": batch.column(0), "n_words": pa.array([r[0] for r in rows], pa.int64()),

@@ -1,6 +1,7 @@
 """Benchmark passages and licences against plain Python."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -84,6 +85,18 @@ def test_changed_notice_is_covered():
     assert (label, first) == ("bsd", 1) and words >= 21 and 0.9 <= cover <= 1
 
 
+def test_licences_are_told_apart():
+    found = lambda text, *more: [s[0] for s in license_scan.notice_automaton(more).scan(text.encode())[2]]
+    by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    assert [found(by.format(x)) for x in ("", "-ShareAlike", "-NonCommercial", "-NonCommercial-ShareAlike")] == [
+        ["cc-by"], ["cc-by-sa"], ["cc-by-nc"], ["cc-by-nc-sa"]]
+    for name, label in license_scan.WHOLE.items():
+        text = (Path(license_scan.__file__).parent / "licenses" / f"{name}.txt").read_text()
+        assert found(f"Some words before. {text} And some after.") == [label]
+    own = "Members of the club may copy this page for their friends"
+    assert found(own) == [] and found(own, ("club", own)) == ["club"]
+
+
 def test_empty_tables(no_docs, benchmark):
     assert decontamination.benchmark_matches(no_docs, benchmark).count() == 0
     assert decontamination.remove_contaminated(no_docs, benchmark).count() == 0
