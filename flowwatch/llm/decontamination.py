@@ -109,7 +109,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     the ids of the items that have a matching window, sorted as strings. Words are lower-cased.
     Null and empty texts have no words and no matches, and an empty benchmark matches nothing. Items
     without an id still mark the words they match. A benchmark larger than one block is searched
-    for block by block; rows that repeat both id and text then come out as one.
+    for block by block. One row comes out per row that goes in, repeated ones included.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     schema = (f"doc_id {kind}, text_key long, n_words long, stretches array<struct<first_word:long,words:long>>, "
@@ -132,9 +132,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    return (every.groupBy("doc_id", "text_key")
-            .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("stretches")).alias("s"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    merged = (every.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+              .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("stretches")).alias("s"),
+                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+    return (texts.select("doc_id", "text_key").join(merged, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
             .select("doc_id", "n_words", _joined_stretches(F.col("s")).alias("stretches"), "items"))
 
 

@@ -1,6 +1,7 @@
 """Benchmark passages and licences against plain Python."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +44,7 @@ def test_matches_are_those_of_a_plain_search(docs, rows, benchmark, monkeypatch,
     for r in decontamination.benchmark_matches(docs, benchmark).collect():
         hit = {w for s in r["stretches"] for w in range(s["first_word"], s["first_word"] + s["words"])}
         got.setdefault(r["doc_id"], []).append((r["n_words"], hit, r["items"]))
+    assert {i: len(g) for i, g in got.items()} == Counter(r[0] for r in rows)
     for doc_id in {r[0] for r in rows} - {None}:
         want = [_want(r[1]) for r in rows if r[0] == doc_id]
         assert all(w in got[doc_id] for w in want) and all(g in want for g in got[doc_id])
