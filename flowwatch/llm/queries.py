@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwatch.llm import bpe, decontamination, license_scan, line_dedup, near_duplicates, quality, repeated_passages, sharding, top_k, toxicity
+from flowwatch.llm import bpe, decontamination, license_scan, line_dedup, near_duplicates, quality, repeated_passages, sharding, top_k, toxicity, url_filter
 from flowwatch.llm.texts import fold, saved
 from flowwatch.sources.tables import read_table
 
-DOCUMENTS, EMBEDDINGS, BENCHMARK, LABELS = "documents", "embeddings", "benchmark", "labels"
+DOCUMENTS, EMBEDDINGS, BENCHMARK, LABELS, PAGES = "documents", "embeddings", "benchmark", "labels", "pages"
+
+# Rules for the pages to train on; the URL filter learns from what they decide.
+URL_RULES = [url_filter.Rule("allow", "com/"), url_filter.Rule("block", "example.com/en/"), url_filter.Rule("allow", "www.example.com/en/"),
+             url_filter.Rule("block", "net/es/"), url_filter.Rule("block", "net/fr/")]
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +86,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier passages, and a digest of what is left of it."""
     cut = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or, where none fits, by what the rules taught."""
+    pages = url_filter.apply_rules(read_table(spark, data_dir, PAGES).select("page_id", "url"), URL_RULES)
+    return url_filter.judge_urls(pages, url_filter.learn_urls(pages)).select("page_id", "host", "path", "rule", "verdict", "score")
