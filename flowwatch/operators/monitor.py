@@ -16,6 +16,7 @@ from pyspark.storagelevel import StorageLevel
 
 from flowwatch.functions.labels import is_attack
 from flowwatch.functions.numeric import pct
+from flowwatch.operators.chains import BLOCK_ROWS, chain_members, first_at_least
 from flowwatch.operators.ordering import (
     CHUNK, DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS, SEQ, chunked, earliest_delivery, key_totals,
     number_rows, previous_values, running_sums, time_bucket)
@@ -225,93 +226,52 @@ def health_score(ordered: DataFrame, start: DataFrame | None = None) -> DataFram
                          health.alias("health"), health_band(health).alias("band"))
 
 
-def _gate_chunk_fn(cooldown_us: int, repeat_flows: int):
-    def gate(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(SEQ)
-        has = bool(pdf["_in_has"].iloc[0])
-        last_label = pdf["_in_label"].iloc[0] if has else None
-        last_seq = int(pdf["_in_seq"].iloc[0]) if has else 0
-        last_ts = int(pdf["_in_ts"].iloc[0]) if has else 0
-        accepted = []
-        for label, seq, ts in zip(pdf["label"].tolist(), pdf[SEQ].tolist(), pdf["_ts_us"].tolist()):
-            ok = (not has) or (ts >= last_ts + cooldown_us
-                              and (label != last_label or seq >= last_seq + repeat_flows))
-            if ok:
-                has, last_label, last_seq, last_ts = True, label, seq, ts
-            accepted.append(ok)
-        n = len(pdf)
-        return pd.DataFrame({
-            DEVICE: pdf[DEVICE].to_numpy(), CHUNK: pdf[CHUNK].to_numpy(), SEQ: pdf[SEQ].to_numpy(),
-            "detection_id": pdf["detection_id"].to_numpy(), "_ts_us": pdf["_ts_us"].to_numpy(),
-            "label": pdf["label"].to_numpy(), "confidence": pdf["confidence"].to_numpy(),
-            "prob_normal": pdf["prob_normal"].to_numpy(), "prob_ddos": pdf["prob_ddos"].to_numpy(),
-            "prob_botnet": pdf["prob_botnet"].to_numpy(),
-            "accepted": np.asarray(accepted, dtype=bool),
-            "_out_has": np.full(n, has), "_out_label": [last_label] * n,
-            "_out_seq": np.full(n, last_seq, dtype="int64"),
-            "_out_ts": np.full(n, last_ts, dtype="int64")})
-    return gate
-
-
-_GATE_SCHEMA = (f"{DEVICE} long, {CHUNK} long, {SEQ} long, detection_id long, _ts_us long, "
-                "label string, confidence double, prob_normal double, prob_ddos double, "
-                "prob_botnet double, accepted boolean, _out_has boolean, "
-                "_out_label string, _out_seq long, _out_ts long")
+def _next_reports(cands: DataFrame, cooldown_us: int, repeat_flows: int) -> DataFrame:
+    """For each candidate, the position of the one that would be accepted after it: (device, pos, next).
+
+    That is the first one after the cooldown, if its label differs; else whichever comes first, the
+    next change of label or the first candidate that is far enough along the sequence.
+    """
+    after = first_at_least(cands, DEVICE, {
+        "_calm": (F.col("_ts_us"), F.col("_ts_us") + cooldown_us, DEFAULT_BUCKET_SECONDS * 1_000_000),
+        "_far": (F.col(SEQ), F.col(SEQ) + repeat_flows, 1 << 16)})
+    changes = cands.where("_change = 1").select(DEVICE, (F.col("_run") - 1).alias("_run"), F.col("pos").alias("_changed"))
+    at_calm = cands.select(DEVICE, "_run", F.col("pos").alias("_calm"), F.col("label").alias("_label")).join(changes, [DEVICE, "_run"], "left")
+    repeated = F.least(F.greatest("_calm", "_far"), "_changed")
+    return (cands.select(DEVICE, "pos", "label").join(after, [DEVICE, "pos"]).join(at_calm.drop("_run"), [DEVICE, "_calm"], "left")
+            .select(DEVICE, "pos", F.when(F.col("_label") == F.col("label"), repeated).otherwise(F.col("_calm")).alias("next")))
 
 
 def report_gate(ordered: DataFrame, min_confidence: float = REPORT_MIN_CONFIDENCE,
                 cooldown_seconds: float = REPORT_COOLDOWN_SECONDS,
-                repeat_flows: int = REPORT_REPEAT_FLOWS, with_probabilities: bool = False) -> DataFrame:
+                repeat_flows: int = REPORT_REPEAT_FLOWS, with_probabilities: bool = False,
+                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Decide which confident attack detections open an incident report.
 
     Per device, in sequence order, a candidate (attack, confidence >= 0.90) is accepted when it
     is the first, or when at least `cooldown_seconds` of event time passed since the last
     accepted one and either its label differs or `repeat_flows` positions passed.
 
-    The rule is a greedy walk with no algebraic shortcut, so chunks are walked in parallel from
-    an assumed entry state (the last accepted candidate before the chunk). Chunks whose
-    predecessor then ends in another state are walked again, until no entry changes and the
-    answer is exact. After round r the first r chunks of every device are final, and in practice
-    the walk resynchronises within a chunk, so few chunks are walked twice.
+    An accepted candidate alone fixes the next one, so the accepted ones are a chain of links (see
+    ``chains``), found in a number of rounds that grows with the logarithm of the candidates.
     """
     checkpoint_dir(ordered.sparkSession)
-    ship_package(ordered.sparkSession)
     cands = (ordered.filter(is_attack(F.col("predicted_label"))
                             & (F.col("confidence") >= F.lit(min_confidence)))
-             .select(DEVICE, CHUNK, SEQ, "detection_id", F.col("predicted_label").alias("label"),
+             .select(DEVICE, CHUNK, SEQ, "detection_id", "flow_ts", F.col("predicted_label").alias("label"),
                      "confidence", "prob_normal", "prob_ddos", "prob_botnet",
-                     F.unix_micros("flow_ts").alias("_ts_us"))
-             .checkpoint())
-    gate = _gate_chunk_fn(int(cooldown_seconds * 1_000_000), repeat_flows)
-
-    def walk(entries: DataFrame) -> DataFrame:
-        return (cands.join(entries, [DEVICE, CHUNK])
-                .groupBy(DEVICE, CHUNK).applyInPandas(gate, _GATE_SCHEMA))
-
-    def exits_of(entries: DataFrame) -> DataFrame:
-        state = F.struct(F.col("_out_has").alias("_in_has"), F.col("_out_label").alias("_in_label"),
-                         F.col("_out_seq").alias("_in_seq"), F.col("_out_ts").alias("_in_ts"))
-        return walk(entries).groupBy(DEVICE, CHUNK).agg(F.first(state).alias("exit"))
-
-    start = F.struct(F.lit(False).alias("_in_has"), F.lit(None).cast("string").alias("_in_label"),
-                     F.lit(0).cast("long").alias("_in_seq"), F.lit(0).cast("long").alias("_in_ts"))
-    entries = cands.select(DEVICE, CHUNK).distinct().select(DEVICE, CHUNK, start.alias("entry"))
-    exits = exits_of(entries.select(DEVICE, CHUNK, "entry.*")).checkpoint()
-    by_chunk = Window.partitionBy(DEVICE).orderBy(CHUNK)
-    while True:
-        now = exits.select(DEVICE, CHUNK, F.coalesce(F.lag("exit").over(by_chunk), start).alias("entry"))
-        both = now.join(entries.withColumnRenamed("entry", "_old"), [DEVICE, CHUNK]).checkpoint()
-        changed = both.filter(~F.col("entry").eqNullSafe(F.col("_old")))
-        entries = both.drop("_old")
-        if changed.isEmpty():
-            break
-        again = exits_of(changed.select(DEVICE, CHUNK, "entry.*"))
-        exits = (exits.join(again.withColumnRenamed("exit", "_new"), [DEVICE, CHUNK], "left")
-                 .select(DEVICE, CHUNK, F.coalesce("_new", "exit").alias("exit")).checkpoint())
-    result = walk(entries.select(DEVICE, CHUNK, "entry.*"))
-    numbered = running_sums(result, DEVICE, {"report_no": F.col("accepted").cast("long")})
+                     F.unix_micros("flow_ts").alias("_ts_us")))
+    cands = chunked(running_sums(cands, DEVICE, {"pos": F.lit(1).cast("long")}), DEVICE, block_rows, "pos")
+    cands = previous_values(cands, DEVICE, {"_before": "label"}, block_rows, "pos")
+    change = (~F.col("label").eqNullSafe(F.col("_before"))).cast("long")
+    cands = running_sums(cands.withColumn("_change", change), DEVICE, {"_run": F.col("_change")}, "pos").checkpoint()
+    links = _next_reports(cands, int(cooldown_seconds * 1_000_000), repeat_flows)
+    # Past the last candidate stands the end of the chain.
+    accepted = chain_members(links, DEVICE, block_rows).withColumn("accepted", F.lit(True))
+    result = cands.join(accepted, [DEVICE, "pos"], "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+    numbered = running_sums(result, DEVICE, {"report_no": F.col("accepted").cast("long")}, "pos")
     return numbered.select(
-        DEVICE, SEQ, "detection_id", F.timestamp_micros("_ts_us").alias("flow_ts"), "label",
+        DEVICE, SEQ, "detection_id", "flow_ts", "label",
         "confidence", "accepted", F.when(F.col("accepted"), F.col("report_no")).alias("report_no"),
         *(["prob_normal", "prob_ddos", "prob_botnet"] if with_probabilities else []))
 

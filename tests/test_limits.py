@@ -45,7 +45,7 @@ def test_gate_needs_many_rounds(spark):
                                          "prob_normal double, prob_ddos double, prob_botnet double, true_label string")
              .withColumn("flow_ts", F.timestamp_seconds("s")).withColumn("received_at", F.col("flow_ts")))
     ordered = monitor.order_detections(table, chunk_rows=4)
-    accepted = [r["seq"] for r in monitor.report_gate(ordered, cooldown_seconds=7, repeat_flows=7).filter("accepted").collect()]
+    accepted = [r["seq"] for r in monitor.report_gate(ordered, cooldown_seconds=7, repeat_flows=7, block_rows=4).filter("accepted").collect()]
     assert sorted(accepted) == list(range(1, 61, 7))
 
 
