@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwatch.operators.ordering import CHUNK, chunked, number_rows
+from flowwatch.operators.ordering import CHUNK, chunked, number_rows, running_sums
 from flowwatch.session import checkpoint_dir, ship_package
 
 POSITION, NEXT = "pos", "next"
@@ -54,11 +54,11 @@ def _members(block: pd.DataFrame) -> pd.DataFrame:
     while at < len(links):
         chosen.append(at)
         at = links[at] - first
-    return block.iloc[chosen][[block.columns[0], POSITION]]
+    return block.iloc[chosen][[block.columns[0], CHUNK, POSITION]]
 
 
 def chain_members(links: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(key, pos) of the rows on each key's chain from position 1.
+    """(key, pos, number) of the rows on each key's chain from position 1, numbered along it.
 
     `links` holds each key's positions from 1 without gaps, and `next`, a greater position or, at the
     end of the chain, anything past the last row.
@@ -84,4 +84,5 @@ def chain_members(links: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> D
         jumps = jumps.join(onward, [key, NEXT]).select(key, POSITION, F.col("_onward").alias(NEXT)).checkpoint()
     entries = reached.withColumn("_entry", F.lit(True))
     marked = blocks.join(entries, [key, POSITION], "left").withColumn("_entry", F.coalesce("_entry", F.lit(False)))
-    return marked.groupBy(key, CHUNK).applyInPandas(_members, f"{key} {kind}, {POSITION} long")
+    members = marked.groupBy(key, CHUNK).applyInPandas(_members, f"{key} {kind}, {CHUNK} long, {POSITION} long")
+    return running_sums(members, key, {"number": F.lit(1).cast("long")}, POSITION).select(key, POSITION, "number")

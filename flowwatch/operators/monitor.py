@@ -267,12 +267,10 @@ def report_gate(ordered: DataFrame, min_confidence: float = REPORT_MIN_CONFIDENC
     cands = running_sums(cands.withColumn("_change", change), DEVICE, {"_run": F.col("_change")}, "pos").checkpoint()
     links = _next_reports(cands, int(cooldown_seconds * 1_000_000), repeat_flows)
     # Past the last candidate stands the end of the chain.
-    accepted = chain_members(links, DEVICE, block_rows).withColumn("accepted", F.lit(True))
-    result = cands.join(accepted, [DEVICE, "pos"], "left").withColumn("accepted", F.coalesce("accepted", F.lit(False)))
-    numbered = running_sums(result, DEVICE, {"report_no": F.col("accepted").cast("long")}, "pos")
-    return numbered.select(
+    accepted = chain_members(links, DEVICE, block_rows).withColumnRenamed("number", "report_no")
+    return cands.join(accepted, [DEVICE, "pos"], "left").select(
         DEVICE, SEQ, "detection_id", "flow_ts", "label",
-        "confidence", "accepted", F.when(F.col("accepted"), F.col("report_no")).alias("report_no"),
+        "confidence", F.col("report_no").isNotNull().alias("accepted"), "report_no",
         *(["prob_normal", "prob_ddos", "prob_botnet"] if with_probabilities else []))
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwatch.operators import fleet, metrics, monitor, reports
-from flowwatch.session import checkpoint_dir, output_dir
+from flowwatch.session import output_dir
 from flowwatch.sources.tables import DETECTIONS, THREAT_PROFILES, read_table
+from flowwatch.streaming.monitor import device_states
 
 
 def _ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,23 +152,28 @@ def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_detections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch monitoring run over the whole detection log.
 
-    Writes alerts, status events, health, episodes, report gate and playbook reports as tables
-    (overwriting, so a rerun into the same folder replaces its outputs), and returns the
-    per-device run summary read back from the written tables."""
-    checkpoint_dir(spark)
-    out = output_dir(spark, "monitor_detections", out_dir)
-    ordered = _ordered(spark, data_dir).checkpoint()
+    Writes the tables of ``run_monitor`` and returns the per-device run summary. A rerun over the
+    same input replaces them."""
+    out = output_dir(spark, "monitor_detections", out_dir, source=data_dir)
+    return run_monitor(read_table(spark, data_dir, DETECTIONS), read_table(spark, data_dir, THREAT_PROFILES), out)
+
+
+def run_monitor(detections: DataFrame, profiles: DataFrame, out: str) -> DataFrame:
+    """Write alerts, status events, health, episodes, report gate, playbook reports and the state of
+    each device, from which a live monitor can go on; returns the run summary from what was written."""
+    spark = detections.sparkSession
+    ordered = monitor.order_detections(detections)
     gate = monitor.report_gate(ordered)
-    tables = {
-        "alerts": monitor.threshold_alerts(ordered),
-        "status_events": monitor.status_events(ordered),
-        "health": monitor.health_score(ordered),
-        "episodes": monitor.attack_episodes(ordered).select(*monitor.EPISODE_COLUMNS),
-        "report_gate": gate,
-        "reports": reports.playbook_reports(gate, read_table(spark, data_dir, THREAT_PROFILES)),
-    }
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out}/{name}")
-    health = spark.read.parquet(f"{out}/health")
-    episodes = spark.read.parquet(f"{out}/episodes")
+        return spark.read.parquet(f"{out}/{name}")
+
+    write("alerts", monitor.threshold_alerts(ordered))
+    write("status_events", monitor.status_events(ordered))
+    health = write("health", monitor.health_score(ordered))
+    episodes = write("episodes", monitor.attack_episodes(ordered).select(*monitor.EPISODE_COLUMNS))
+    gate = write("report_gate", gate)
+    write("reports", reports.playbook_reports(gate, profiles))
+    write("device_states", device_states(ordered, health, episodes, gate))
     return monitor.run_summary(ordered, health, episodes)

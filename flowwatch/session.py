@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -65,18 +66,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, source: str | None = None) -> str:
     """Folder a job writes its tables into.
 
-    Taken from the argument, else ``spark.flowwatch.outputDir``, else a fresh folder for this run
-    under the checkpoint folder.
+    Taken from the argument, else ``spark.flowwatch.outputDir``, else a folder under the checkpoint
+    folder: the same one for every run over `source`, or a fresh one for this run.
     """
     if out_dir:
         return out_dir.rstrip("/")
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if base:
         return f"{base.rstrip('/')}/{job}"
-    return f"{checkpoint_dir(spark).rstrip('/')}/flowwatch-output/{job}-{uuid.uuid4().hex[:12]}"
+    shared = checkpoint_dir(spark)
+    if source:
+        shared, run = spark.conf.get("spark.checkpoint.dir", None) or shared, hashlib.sha256(source.rstrip("/").encode()).hexdigest()
+    else:
+        run = uuid.uuid4().hex
+    return f"{shared.rstrip('/')}/flowwatch-output/{job}-{run[:12]}"
 
 
 _SHIPPED: set[str] = set()

@@ -1,12 +1,13 @@
 """The live monitor over a stream of detections.
 
-One stateful operator per device (``applyInPandasWithState``) walks the device's rows of each
+One stateful operator per device (``transformWithStateInPandas``) walks the device's rows of each
 micro-batch in arrival order (received_at, detection_id). A row whose (flow_ts, detection_id) is
 not greater than the greatest already accepted is dropped as late, which also drops repeats.
 Accepted rows get the next sequence number and update a constant-size state: previous label,
 alert count, health in tenths, class counts, the open attack episode and the last accepted report.
 Results therefore equal the batch jobs over the accepted rows, whatever the micro-batch cuts, and
-survive restarts through the query checkpoint.
+survive restarts through the query checkpoint. A stream can start from the states that a batch run
+has stored (``device_states``), so that health, episodes and report cooldowns go on from there.
 
 The operator emits rows of several kinds (event, gate, episode, counts, late); ``start_monitor``
 fans them out to per-batch idempotent sinks with ``foreachBatch``.
@@ -14,19 +15,23 @@ fans them out to per-batch idempotent sinks with ``foreachBatch``.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
+from flowwatch.functions.labels import CLASS_NAMES
 from flowwatch.operators.monitor import (
     ALERT_MIN_CONFIDENCE, HEALTH_ATTACK_STEP, HEALTH_MAX, HEALTH_NORMAL_STEP, HEALTH_START,
-    REPORT_COOLDOWN_SECONDS, REPORT_MIN_CONFIDENCE, REPORT_REPEAT_FLOWS, health_band)
+    REPORT_COOLDOWN_SECONDS, REPORT_MIN_CONFIDENCE, REPORT_REPEAT_FLOWS, alert_flag, health_band)
 from flowwatch.session import ship_package
 from flowwatch.streaming.sinks import latest_versions, read_sink, write_batch
 
 ATTACKS = ("DDoS", "Botnet")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 STATE_SCHEMA = (
     "max_ts long, max_id long, seq long, prev_label string, alerts long, health long, "
@@ -144,20 +149,57 @@ def monitor_device(key, batches, state):
         out.append(_episode_row(device, s, True))
     out.append(dict(device_id=device, kind="counts", n_normal=s["n_normal"], n_ddos=s["n_ddos"],
                     n_botnet=s["n_botnet"], total=s["seq"], last_seq=s["seq"],
-                    last_label=s["last_label"], last_confidence=s["last_conf"], late=s["late"]))
+                    last_label=s["last_label"], last_confidence=s["last_conf"], late=s["late"],
+                    alert_no=s["alerts"], episode_no=s["ep_no"], report_no=s["reports"], health=s["health"]))
     state.update(tuple(s[f] for f in _STATE_FIELDS))
     yield _frame(out)
 
 
-def monitor_stream(detections: DataFrame) -> DataFrame:
-    """Stateful monitor rows from a streaming detections frame (columns as the detection log)."""
+class DeviceMonitor(StatefulProcessor):
+    """Keeps the monitor state of each device; one that is silent for `forget_after_s` starts anew."""
+
+    def __init__(self, forget_after_s: int | None = None):
+        self._forget_ms = forget_after_s and forget_after_s * 1000
+
+    def init(self, handle) -> None:
+        self._value = handle.getValueState("monitor", STATE_SCHEMA, self._forget_ms)
+
+    def handleInitialState(self, key, initial: pd.DataFrame, timer) -> None:
+        stored = json.loads(initial["state"].iloc[0])
+        self.update(tuple(stored.get(f) for f in _STATE_FIELDS))
+
+    def handleInputRows(self, key, rows, timer):
+        yield from monitor_device(key, rows, self)
+
+    def close(self) -> None:
+        pass
+
+    @property
+    def exists(self) -> bool:
+        return self._value.exists()
+
+    @property
+    def get(self) -> tuple:
+        return tuple(self._value.get())
+
+    def update(self, state: tuple) -> None:
+        self._value.update(state)
+
+
+def monitor_stream(detections: DataFrame, states: DataFrame | None = None,
+                   forget_after_s: int | None = None) -> DataFrame:
+    """Stateful monitor rows from a streaming detections frame (columns as the detection log).
+
+    `states` are stored ``device_states`` to start from; they count in the first micro-batch only.
+    """
     ship_package(detections.sparkSession)
     staged = detections.select(
         "device_id", "detection_id", F.unix_micros("flow_ts").alias("flow_ts_us"),
         F.unix_micros("received_at").alias("recv_us"), "predicted_label", "confidence",
         "prob_normal", "prob_ddos", "prob_botnet")
-    return staged.groupBy("device_id").applyInPandasWithState(
-        monitor_device, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    initial = states and states.select("device_id", F.to_json(F.struct(*_STATE_FIELDS)).alias("state")).groupBy("device_id")
+    return staged.groupBy("device_id").transformWithStateInPandas(
+        DeviceMonitor(forget_after_s), OUTPUT_SCHEMA, "append", "ProcessingTime" if forget_after_s else "None", initial)
 
 
 SINKS = ("events", "gate", "episodes", "counts")
@@ -175,15 +217,26 @@ def _fan_out(sink_dir: str):
 
 
 def start_monitor(detections: DataFrame, sink_dir: str, checkpoint: str,
-                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Start the live monitor: stateful rows to the events, gate, episodes and counts sinks."""
-    writer = (monitor_stream(detections).writeStream.foreachBatch(_fan_out(sink_dir))
+                  trigger: dict | None = None, name: str | None = None,
+                  states: DataFrame | None = None, forget_after_s: int | None = None) -> StreamingQuery:
+    """Start the live monitor: stateful rows to the events, gate, episodes and counts sinks.
+
+    `states` continues devices from a batch run. With `forget_after_s`, devices that are silent for
+    so many seconds leave the state; Spark then runs a micro-batch at every trigger, also without rows."""
+    writer = (monitor_stream(detections, states, forget_after_s).writeStream.foreachBatch(_fan_out(sink_dir))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if trigger:
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    # This kind of state needs the RocksDB store; a query keeps the settings that it started with.
+    conf = detections.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def _ts(col: str):
@@ -250,3 +303,44 @@ def stream_summary_table(spark: SparkSession, sink_dir: str) -> DataFrame:
         ((F.col("_last") - F.col("_first")) / 1e6).alias("duration_s"),
         final.alias("final_health"), health_band(final).alias("final_band"),
         F.coalesce("episodes", F.lit(0)).cast("long").alias("episodes"))
+
+
+def device_states(ordered: DataFrame, health: DataFrame, episodes: DataFrame, gate: DataFrame) -> DataFrame:
+    """The monitor state of each device after a batch run, for a stream to go on from.
+
+    Input: ordered detections and their ``health_score``, ``attack_episodes`` and ``report_gate``.
+    """
+    label, us = F.col("predicted_label"), F.unix_micros("flow_ts")
+    seen = ordered.groupBy("device_id").agg(
+        F.max("seq").alias("seq"), F.count_if(alert_flag()).alias("alerts"),
+        *[F.count_if(label == name).alias(f"n_{name.lower()}") for name in CLASS_NAMES],
+        F.max_by(F.struct(us.alias("max_ts"), F.col("detection_id").alias("max_id"), label.alias("last_label"),
+                          F.col("confidence").alias("last_conf")), "seq").alias("last"))
+    last_episode = episodes.groupBy("device_id").agg(F.max_by(F.struct(
+        F.col("episode_no").alias("ep_no"), F.col("is_open").alias("ep_open"), F.col("first_seq").alias("ep_first_seq"),
+        F.col("last_seq").alias("ep_last_seq"), F.unix_micros("start_ts").alias("ep_start"), F.unix_micros("end_ts").alias("ep_end"),
+        F.col("first_label").alias("ep_label"), F.col("windows").alias("ep_windows"), F.col("ddos_windows").alias("ep_ddos"),
+        F.col("botnet_windows").alias("ep_botnet"), F.col("max_confidence").alias("ep_max_conf")), "episode_no").alias("episode"))
+    last_report = gate.where("accepted").groupBy("device_id").agg(F.max_by(F.struct(
+        F.lit(True).alias("g_has"), F.col("label").alias("g_label"), F.col("seq").alias("g_seq"), us.alias("g_ts"),
+        F.col("report_no").alias("reports")), "seq").alias("report"))
+    final = health.groupBy("device_id").agg(F.round(F.max_by("health", "seq") * 10).cast("long").alias("health"))
+    zero = {f: F.coalesce(f, F.lit(0)).cast("long") for f in ("ep_no", "reports")} | {f: F.coalesce(f, F.lit(False)) for f in ("ep_open", "g_has")}
+    return (seen.join(final, "device_id").join(last_episode, "device_id", "left").join(last_report, "device_id", "left")
+            .select("device_id", "seq", "alerts", "health", *[f"n_{n.lower()}" for n in CLASS_NAMES], "last.*",
+                    F.col("last.last_label").alias("prev_label"), "episode.*", "report.*", F.lit(0).cast("long").alias("late"))
+            .withColumns(zero).select("device_id", *_STATE_FIELDS))
+
+
+def continued_summary(spark: SparkSession, sink_dir: str, states: DataFrame) -> DataFrame:
+    """Per device, what history and stream have come to: rows of either, alerts, episodes, reports and health."""
+    live = latest_versions(read_sink(spark, f"{sink_dir}/counts", OUTPUT_SCHEMA), ["device_id"]).select(
+        "device_id", "total", "late", F.struct(F.col("alert_no").alias("alerts"), F.col("episode_no").alias("episodes"),
+                                               F.col("report_no").alias("reports"), "health").alias("now"))
+    past = states.select("device_id", "seq", F.struct("alerts", F.col("ep_no").alias("episodes"), "reports", "health").alias("then"))
+    zero = F.lit(0).cast("long")
+    history, final = F.coalesce("seq", zero), F.col("now.health") / F.lit(10.0)
+    return (past.join(live, "device_id", "full").withColumn("now", F.coalesce("now", "then"))
+            .select("device_id", history.alias("history_rows"), (F.coalesce("total", history) - history).alias("live_rows"),
+                    F.coalesce("late", zero).alias("dropped_rows"), "now.alerts", "now.episodes", "now.reports",
+                    final.alias("final_health"), health_band(final).alias("final_band")))

@@ -16,10 +16,10 @@ def test_chain_follows_its_links(spark, block_rows):
         n = 1 if key == 4 else 70
         nxt = {p: p + (1 if key == 0 else rng.randrange(1, 9)) for p in range(1, n + 1)}
         rows += [(key, p, q) for p, q in nxt.items()]
-        at = 1
+        at = number = 1
         while at <= n:
-            want.add((key, at))
-            at = nxt[at]
+            want.add((key, at, number))
+            at, number = nxt[at], number + 1
     got = chain_members(spark.createDataFrame(rows, "k long, pos long, next long").repartition(3), "k", block_rows)
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
