@@ -4,15 +4,18 @@ row id decides every draw, so reruns and different cluster sizes give the same r
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwatch.functions.labels import CLASS_NAMES
-from flowwatch.operators.ordering import chunked, number_rows
+from flowwatch.operators.ordering import chunked, number_rows, value_bucket
 
 TRAIN_PCT = 70
 SPLITS = ("train", "validation", "test")
+# Rounds of the shuffle; each moves about half of the numbers.
+SHUFFLE_ROUNDS = 32
 
 
 def row_hash(seed: int, *cols: str | Column) -> Column:
@@ -65,16 +68,46 @@ def random_sequence(df: DataFrame, key: str, seed: int, id_col: str, chunk_rows:
     return chunked(numbered.drop("_h"), key, chunk_rows, seq_col, repartition=repartition)
 
 
+def number_windows(windows: DataFrame, id_col: str = "window_id") -> DataFrame:
+    """Add `no`, a gapless number from 0 for each row.
+
+    Ids that are gapless already, as those of a stored training set, need no shuffle for it."""
+    low, high, n = windows.agg(F.min(id_col), F.max(id_col), F.count(F.lit(1))).first()
+    if not n or high - low + 1 == n:
+        return windows.withColumn("no", F.col(id_col) - F.lit(low or 0))
+    numbered = number_rows(windows.withColumn("_all", F.lit(0)), "_all", [id_col], value_bucket(id_col, 1 << 16), seq_col="no")
+    return numbered.withColumn("no", F.col("no") - 1).drop("_all")
+
+
+def permuted(no: Column, n: int, *seed: int) -> Column:
+    """A seeded random permutation of the numbers from 0 to n - 1, computed for each number alone.
+
+    In each round a number swaps with a partner or not; a hash of the pair decides for both
+    (swap-or-not shuffle), so no two numbers ever meet."""
+    draw = random.Random(repr(seed))
+    coin = draw.getrandbits(62)
+    keys = F.array(*[F.lit(draw.randrange(max(1, n))).cast("long") for _ in range(SHUFFLE_ROUNDS)])
+
+    def swap(x: Column, key: Column) -> Column:
+        partner = F.pmod(key - x, F.lit(max(1, n)))
+        return F.when(row_hash(coin, key, F.greatest(x, partner)) > 0, partner).otherwise(x)
+
+    return F.aggregate(keys, no.cast("long"), swap)
+
+
+def with_batches(numbered: DataFrame, n: int, epoch: int, seed: int = 42, batch_size: int = 512) -> DataFrame:
+    """Add each row's batch in one epoch: its place in a seeded permutation, cut at `batch_size`.
+
+    Input: the n rows of ``number_windows``. Nothing is shuffled or sorted."""
+    return numbered.withColumn("batch", F.floor(permuted(F.col("no"), n, seed, epoch) / batch_size))
+
+
 def epoch_batches(windows: DataFrame, epoch: int, seed: int = 42, batch_size: int = 512,
                   id_col: str = "window_id") -> DataFrame:
     """A seeded permutation of the windows for one epoch, cut into batches of `batch_size`."""
-    staged = (windows.select(id_col).withColumn("epoch", F.lit(int(epoch)))
-              .withColumn("_h", row_hash(seed, F.lit(int(epoch)), id_col)))
-    numbered = number_rows(staged, "epoch", ["_h", id_col], hash_bucket(F.col("_h")),
-                           seq_col="_rank")
-    return numbered.select(F.col("epoch").cast("int"),
-                           F.floor((F.col("_rank") - 1) / batch_size).cast("long").alias("batch"),
-                           F.col(id_col).alias("window_id"))
+    numbered = number_windows(windows.select(id_col), id_col)
+    return with_batches(numbered, windows.count(), epoch, seed, batch_size).select(
+        F.lit(int(epoch)).cast("int").alias("epoch"), "batch", F.col(id_col).alias("window_id"))
 
 
 def _normal(seed: int, *cols) -> Column:

@@ -116,9 +116,14 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
-def has_files(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path pattern on the session's file system."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Everything that matches a path pattern on the session's file system, sorted by name."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
-    return found is not None and len(found) > 0
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path pattern on the session's file system."""
+    return bool(matching_paths(spark, pattern))

@@ -1,8 +1,11 @@
 """Back-propagation of the CNN-LSTM against finite differences, and learning a planted signal."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from flowwatch.operators import model, training
+from flowwatch.operators import model, sampling, training
+from flowwatch.plans import training as jobs
 
 
 def _small(rng, f=4):
@@ -38,16 +41,19 @@ def test_gradients_match_finite_differences():
             assert abs(numeric - analytic) <= 1e-5 + 1e-3 * abs(numeric), (name, idx)
 
 
-def test_learns_a_planted_signal(spark):
-    # Made-up windows: the class is written into feature 0 of the last step.
+def _signal(spark, n, f=4):
+    """Made-up windows: the class is written into feature 0 of the last step."""
     rng = np.random.default_rng(1)
-    n, f = 600, 4
     y = rng.integers(0, 3, n)
     x = rng.uniform(0, 1, (n, 10, f))
     x[:, -1, 0] = y / 2.0
-    rows = [(i, [[float(v) for v in step] for step in x[i]], int(y[i])) for i in range(n)]
-    df = spark.createDataFrame(rows, "window_id long, window array<array<double>>, class_id int")
-    p = training.init_params(f, seed=2)
+    rows = [(i + 10, [[float(v) for v in step] for step in x[i]], int(y[i])) for i in range(n)]
+    return x, y, spark.createDataFrame(rows, "window_id long, window array<array<double>>, class_id int")
+
+
+def test_learns_a_planted_signal(spark):
+    x, _, df = _signal(spark, 600)
+    p = training.init_params(4, seed=2)
     for epoch in range(1, 16):
         p, loss, acc = training.train_round(df, p, np.ones(3), epoch, lr=3e-3, batch_size=64,
                                             local_batches=64)
@@ -55,3 +61,66 @@ def test_learns_a_planted_signal(spark):
     assert val_acc >= 0.9
     probs = model.forward(p, x[:5])
     assert np.allclose(probs.sum(axis=1), 1.0)
+
+
+def test_workers_are_averaged_by_their_rows(spark):
+    """Four workers with one batch each, the last one short, against the same steps taken one by one."""
+    x, y, df = _signal(spark, 220)
+    start = training.init_params(4, seed=2)
+    got, loss, _ = training.train_round(df, start, np.ones(3), 1, lr=1e-2, batch_size=64, local_batches=1, dropout=0.0)
+    batches = {r["window_id"]: r["batch"] for r in sampling.epoch_batches(df, 1, 42, 64).collect()}
+    total, losses = {k: 0.0 for k in start}, 0.0
+    for b in range(4):
+        rows = [i for i in range(220) if batches[i + 10] == b]
+        p = {k: v.copy() for k, v in start.items()}
+        one, g, stats, _ = training.loss_and_grads(p, x[rows], y[rows], np.ones(3), None)
+        training.adam_step(p, g, {}, 1e-2, 1e-4, 1.0)
+        training.update_running_stats(p, stats)
+        total = {k: total[k] + p[k] * len(rows) / 220 for k in p}
+        losses += one * len(rows) / 220
+    assert loss == pytest.approx(losses)
+    assert all(np.allclose(got[k], total[k]) for k in start)
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 100, 1001])
+def test_shuffle_is_a_permutation(spark, n):
+    rows = spark.range(n).select("id", sampling.permuted(F.col("id"), n, 42, 1).alias("a"), sampling.permuted(F.col("id"), n, 42, 2).alias("b")).collect()
+    assert sorted(r["a"] for r in rows) == sorted(r["b"] for r in rows) == list(range(n))
+    if n > 100:
+        moved = np.corrcoef([r["id"] for r in rows], [r["a"] for r in rows])[0, 1]
+        assert abs(moved) < 0.2 and sum(r["a"] == r["b"] for r in rows) < 10
+
+
+def test_numbers_are_gapless_where_ids_are_not(spark):
+    numbered = sampling.number_windows(spark.createDataFrame([(i * i,) for i in range(5, 300)], "window_id long"))
+    assert sorted(map(tuple, numbered.collect())) == [(i * i, i - 5) for i in range(5, 300)]
+
+
+def test_rate_halves_and_training_stops():
+    """The rate halves after more than three epochs on a plateau, training stops five after the best one."""
+    progress = jobs.Progress({})
+    for loss in [1.0, 0.5, 0.6, 0.49999, 0.6, 0.6, 0.6, 0.6]:
+        assert not progress.finished(30)
+        progress.record(1.0, loss, 0.5, 0.5)
+    assert [h[-2] for h in progress.history] == [1e-3] * 6 + [5e-4] * 2
+    assert [h[-1] for h in progress.history] == [1, 2, 2, 4, 4, 4, 4, 4]
+    progress.record(1.0, 0.49999, 0.5, 0.5)
+    assert progress.finished(30) and jobs.Progress({}, history=[[1]] * 3, best_epoch=3).finished(3)
+
+
+def test_training_goes_on_after_a_crash(spark, tmp_path):
+    _, _, df = _signal(spark, 300)
+    run = lambda out, **how: jobs.fit(spark, df, df, 4, np.ones(3), f"{tmp_path}/{out}", local_batches=1, **how)
+    whole = run("whole", max_epochs=5)
+    run("cut", max_epochs=3)
+    # A state that was not completely written is left aside.
+    (tmp_path / "cut/progress/start=1/epoch=0004").mkdir(parents=True)
+    resumed = run("cut", max_epochs=5, resume=True)
+    assert [h[:2] for h in resumed.history] == [[1, 1], [2, 1], [3, 1], [4, 2], [5, 2]]
+    assert np.allclose([h[2:] for h in resumed.history], [h[2:] for h in whole.history], rtol=1e-4)
+    best = jobs.load_progress(spark, jobs.stored_epochs(spark, f"{tmp_path}/cut")[resumed.best_epoch - 1]).params
+    stored = {r["tensor_name"]: r["values"] for r in spark.read.parquet(f"{tmp_path}/cut/checkpoint").collect()}
+    assert all(np.allclose(np.ravel(best[k]), stored[k], atol=1e-6) for k in best)
+    again = run("cut", max_epochs=5, resume=True)
+    assert again.history == resumed.history
+    assert run("cut", max_epochs=1).epoch == 1
