@@ -133,9 +133,9 @@ def dedup_flows(mapped: DataFrame, features: list[str] | None = None) -> DataFra
 
 def clean(mapped: DataFrame, fit: CleaningFit) -> DataFrame:
     """Filled, reduced and deduplicated wide feature table (record_id, source_file, file_row,
-    class_id, kept features, copies)."""
-    filled = fill_missing(mapped.select("record_id", "source_file", "file_row", "class_id",
-                                        *fit.kept), fit.kept, fit.medians)
+    class_id, kept features, copies). Kept features that the flows lack take their median."""
+    kept = [F.col(f) if f in mapped.columns else F.lit(None).cast("double").alias(f) for f in fit.kept]
+    filled = fill_missing(mapped.select("record_id", "source_file", "file_row", "class_id", *kept), fit.kept, fit.medians)
     return dedup_first(filled, fit.kept)
 
 

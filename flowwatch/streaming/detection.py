@@ -92,11 +92,12 @@ def _detect_batches(sink_dir: str, params: DataFrame):
             "device_id", "flow_idx", "last_flow_id", "window", "label", "flow_ts_us")
         write_batch(windows, f"{sink_dir}/windows", batch_id)
         scored = model.score_windows(windows, params, ["device_id", "flow_idx", "last_flow_id",
-                                                       "flow_ts_us", "label"], weights=weights)
+                                                       "flow_ts_us", "label"], weights=weights).persist()
         write_batch(scored, f"{sink_dir}/scores", batch_id)
         write_batch(scores_as_detections(scored), f"{sink_dir}/detections", batch_id)
         write_batch(batch.filter(F.col("kind") == "late").select("device_id", "late"),
                     f"{sink_dir}/late", batch_id)
+        scored.unpersist()
         batch.unpersist()
     return write
 

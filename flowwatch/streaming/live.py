@@ -21,6 +21,10 @@ from flowwatch.session import ensure_dir
 from flowwatch.streaming import detection, monitor, reports
 
 
+# Files of detections that the monitor reads in one micro-batch.
+MOST_FILES = 1000
+
+
 @dataclass
 class LiveQueries:
     detect: StreamingQuery
@@ -43,11 +47,10 @@ def start_live_detection(spark: SparkSession, flows: DataFrame, features: list[s
                          generator: ReportGenerator | None = None,
                          trigger: dict | None = None) -> LiveQueries:
     """Start the three stages. Sinks live under `sink_dir`, checkpoints under `checkpoint_dir`."""
-    for sink in ("detections", "monitor/gate"):
-        ensure_dir(spark, f"{sink_dir}/{sink}")
+    ensure_dir(spark, f"{sink_dir}/detections")
     q1 = detection.start_detection(flows, features, params, sink_dir, f"{checkpoint_dir}/detect",
                                    trigger)
-    detections = (spark.readStream.schema(detection.DETECTION_STREAM_SCHEMA + ", batch_id int")
+    detections = (spark.readStream.schema(detection.DETECTION_STREAM_SCHEMA + ", batch_id int").option("maxFilesPerTrigger", MOST_FILES)
                   .parquet(f"{sink_dir}/detections").drop("batch_id"))
     q2 = monitor.start_monitor(detections, f"{sink_dir}/monitor", f"{checkpoint_dir}/monitor",
                                trigger)

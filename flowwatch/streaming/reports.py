@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowwatch.operators.reports import ReportGenerator, generate_reports
-from flowwatch.session import ensure_dir
 from flowwatch.streaming.monitor import OUTPUT_SCHEMA
-from flowwatch.streaming.sinks import read_sink, write_batch
+from flowwatch.streaming.sinks import follow_batches, read_batches, read_sink, write_batch
 
 REPORT_SCHEMA = ("device_id long, report_no long, detection_id long, attack_type string, "
                  "confidence_pct double, report string, source string")
-# Gate files that one micro-batch reads, so that a backlog is worked off in steps.
-MOST_FILES = 1000
+# Batches of the gate that one micro-batch reads, so that a backlog is worked off in steps.
+MOST_BATCHES = 100
 
 
-def _write_reports(sink_dir: str, profiles: DataFrame, generator: ReportGenerator | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.select(
+def _write_reports(monitor_sink: str, sink_dir: str, profiles: DataFrame, generator: ReportGenerator | None):
+    gate = f"{monitor_sink}/gate"
+
+    def write(batches: DataFrame, batch_id: int) -> None:
+        rows = read_batches(batches.sparkSession, gate, batches, OUTPUT_SCHEMA.replace("kind string, ", ""))
+        accepted = rows.filter("accepted").select(
             "device_id", "report_no", "detection_id", F.col("predicted_label").alias("label"),
             "confidence", "prob_normal", "prob_ddos", "prob_botnet")
         write_batch(generate_reports(accepted, profiles, generator), f"{sink_dir}/reports",
@@ -31,19 +33,13 @@ def _write_reports(sink_dir: str, profiles: DataFrame, generator: ReportGenerato
 def start_reports(spark: SparkSession, monitor_sink: str, profiles: DataFrame, sink_dir: str,
                   checkpoint: str, generator: ReportGenerator | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Read accepted alerts from the monitor's gate sink and write one report per alert.
-
-    Each micro-batch overwrites its own output folder, the query is checkpointed, and alerts that
-    the gate writes again are dropped, so every accepted alert gets exactly one report across
-    retries and restarts of either query."""
-    ensure_dir(spark, f"{monitor_sink}/gate")
-    gate = (spark.readStream.schema(OUTPUT_SCHEMA.replace("kind string, ", "") + ", batch_id int")
-            .option("maxFilesPerTrigger", MOST_FILES).parquet(f"{monitor_sink}/gate"))
-    # A retried gate batch comes in new files. The state that drops its repeats holds one entry per
-    # accepted alert.
-    accepted = gate.drop("batch_id").filter("accepted").dropDuplicates(["device_id", "report_no"])
-    writer = (accepted.writeStream
-              .foreachBatch(_write_reports(sink_dir, profiles, generator))
+    """Follow the monitor's gate sink and write one report per accepted alert.
+
+    The gate's commit list names each batch once, also one that is written again after a failure,
+    and each micro-batch here overwrites its own output. So every accepted alert gets exactly one
+    report across retries and restarts of either query, and no state is kept."""
+    writer = (follow_batches(spark, f"{monitor_sink}/gate", MOST_BATCHES).writeStream
+              .foreachBatch(_write_reports(monitor_sink, sink_dir, profiles, generator))
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)

@@ -54,6 +54,11 @@ def test_folder_of_files(spark, tmp_path):
         (tmp_path / "day" / f"{name}.csv").write_text("\n".join(texts) + "\n")
     files = parse_captures(read_capture_folder(spark, str(tmp_path)))[1]
     assert files.filter("reason IS NULL").count() == 2 and files.count() == len(FILES)
+    # A CSV file in the folder itself makes those below it count no more; other files never do.
+    for name in ("top.csv", "top.csv.part", "notes.txt"):
+        (tmp_path / name).write_text("label\r\nBenignTraffic\r\n")
+    (only,) = parse_captures(read_capture_folder(spark, str(tmp_path)))[1].collect()
+    assert only["source_file"].endswith("/top.csv") and (only["mapped"], only["reason"]) == (1, None)
     with pytest.raises(ValueError):
         parse_captures(spark.createDataFrame([], "source_file string, line_no int, line string"))
 
@@ -138,3 +143,9 @@ def test_sequences_score_like_their_windows(spark, chunk_rows):
     assert len(got) == 37
     for g, w in zip(got, sorted(map(tuple, want.collect()))):
         assert g[:2] == w[:2] and g[2:5] == pytest.approx(w[2:5]) and g[5] == w[5]
+
+
+def test_saved_fit_fills_absent_features(spark):
+    fit = cleaning.CleaningFit(["rate", "extra"], ["rate", "extra"], [], [], {"rate": 2.0, "extra": 7.0}, {})
+    flows = spark.createDataFrame([(1, "a", 1, 0, None), (2, "a", 2, 0, 5.0)], "record_id long, source_file string, file_row long, class_id int, rate double")
+    assert sorted((r["record_id"], r["rate"], r["extra"]) for r in cleaning.clean(flows, fit).collect()) == [(1, 2.0, 7.0), (2, 5.0, 7.0)]
