@@ -40,7 +40,6 @@ SHORTEST, LONGEST = 3, 12
 LEAST_TOXIC, LEAST_RATIO = 4, 8.0
 # Toxic documents times the logarithm of that ratio: below it, chance explains a term as well.
 LEAST_EVIDENCE = 30.0
-MOST_TERMS, MOST_EXCEPTIONS = 5_000, 5_000
 
 _ALIKE = {ord(c): latin for latin, looks in LOOK_ALIKES.items() for c in looks + looks.upper()}
 _ALIKE |= {0xFF21 + i: chr(97 + i) for i in range(26)} | {0xFF41 + i: chr(97 + i) for i in range(26)}
@@ -94,19 +93,40 @@ def term_places(text: str, lexicon: Lexicon) -> list[tuple[int, str, float]]:
             harmless.append((end + 1 - size, end))
         elif term[-1] == " " or text[end + 1] != " ":
             found.append((end + 1 - size, term, weight))
-    return [f for f in found if not any(a <= f[0] < b for a, b in harmless)] if harmless else found
+    return _outside(found, harmless) if harmless else found
 
 
-def _measures(text: str, lexicon: Lexicon) -> tuple[float, float]:
+def _outside(found: list[tuple[int, str, float]], spans: list[tuple[int, int]]) -> list[tuple[int, str, float]]:
+    """The terms that start in none of the spans, in one sweep over both in order of their starts."""
+    left, end, at = [], -1, 0
+    spans.sort()
+    for term in sorted(found):
+        while at < len(spans) and spans[at][0] <= term[0]:
+            end = max(end, spans[at][1])
+            at += 1
+        if term[0] >= end:
+            left.append(term)
+    return left
+
+
+def _measures(text: str, places: list[tuple[int, str, float]]) -> tuple[float, float]:
     """Weight found in a text, as it is and per hundred words, both on a log scale."""
-    weight = sum(w for _, _, w in term_places(text, lexicon))
+    weight = sum(w for _, _, w in places)
     return float(np.log1p(weight)), float(np.log1p(100 * weight / max(1, text.count(" ") - 1)))
 
 
 def score(text: bytes, lexicon: Lexicon) -> float:
     """Between 0 and 1, higher for more toxic; a text without terms gets the lowest score."""
-    x = np.array((1.0, *_measures(folded(text), lexicon)))
-    return float(1 / (1 + np.exp(-np.clip(x @ np.array(lexicon.coefficients), -30, 30))))
+    return score_and_terms(text, lexicon)[0]
+
+
+def score_and_terms(text: bytes, lexicon: Lexicon) -> tuple[float, list[str]]:
+    """The score of a text, and the distinct terms that it rests on."""
+    text = folded(text)
+    places = term_places(text, lexicon)
+    x = np.array((1.0, *_measures(text, places)))
+    terms = sorted({p[1].strip().encode("latin-1").decode("utf-8", "replace") for p in places})
+    return float(1 / (1 + np.exp(-np.clip(x @ np.array(lexicon.coefficients), -30, 30)))), terms
 
 
 def _pruned(candidates: list[tuple[str, int, float]]) -> tuple[tuple[str, float], ...]:
@@ -175,7 +195,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", text
     candidates = (terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.log(ratio).alias("weight"))
                   .where((F.col("toxic") >= LEAST_TOXIC) & (F.col("weight") >= float(np.log(LEAST_RATIO)))
                          & (F.col("toxic") * F.col("weight") >= LEAST_EVIDENCE))
-                  .orderBy(F.desc(F.col("toxic") * F.col("weight")), F.desc(F.octet_length("term")), "term").limit(MOST_TERMS).collect())
+                  .orderBy(F.desc(F.col("toxic") * F.col("weight")), F.desc(F.octet_length("term")), "term").collect())
     lexicon = Lexicon(_pruned([(" " + bytes(r["term"]).decode("latin-1"), r["toxic"], r["weight"]) for r in candidates]))
 
     def phrases(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -194,11 +214,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", text
 
     harmless = (map_batches(sample, phrases, "phrase binary, toxic long, n long").groupBy("phrase")
                 .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where((F.col("toxic") == 0) & (F.col("n") >= LEAST_TOXIC))
-                .orderBy(F.desc("n"), "phrase").limit(MOST_EXCEPTIONS).collect())
+                .orderBy("phrase").collect())
     lexicon = lexicon._replace(exceptions=tuple(bytes(r["phrase"]).decode("latin-1") for r in harmless))
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        x = np.array([_measures(folded(t or b""), lexicon) for t in batch.column(1).to_pylist()]).reshape(-1, 2)
+        texts = [folded(t or b"") for t in batch.column(1).to_pylist()]
+        x = np.array([_measures(t, term_places(t, lexicon)) for t in texts]).reshape(-1, 2)
         return pa.record_batch({"label": batch.column(0).cast(pa.int64()), "total": pa.array(x[:, 0]), "dense": pa.array(x[:, 1])})
 
     seen = map_batches(sample, measure, "label long, total double, dense double").toPandas()
@@ -212,10 +233,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", te
     """
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [t or b"" for t in batch.column(1).to_pylist()]
-        terms = [sorted({p[1].strip().encode("latin-1").decode("utf-8", "replace") for p in term_places(folded(t), lexicon)}) for t in texts]
-        return pa.record_batch({"doc_id": batch.column(0), "score": pa.array([score(t, lexicon) for t in texts], pa.float64()),
-                                "terms": pa.array(terms, pa.list_(pa.string()))})
+        found = [score_and_terms(t or b"", lexicon) for t in batch.column(1).to_pylist()]
+        return pa.record_batch({"doc_id": batch.column(0), "score": pa.array([s for s, _ in found], pa.float64()),
+                                "terms": pa.array([t for _, t in found], pa.list_(pa.string()))})
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(id_and_text(docs, id_col, text_col), each, f"doc_id {kind}, score double, terms array<string>")

@@ -1,5 +1,7 @@
 """Toxicity and quality scores on made-up labelled texts with a plain signal."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +78,25 @@ def test_exception_phrases_are_harmless():
     assert found("trаsh ｔｒａｓｈ".encode()) == [" trash ", " trash "]
 
 
+def test_terms_are_found_as_by_a_plain_search():
+    """Random words, so that terms and exception phrases overlap everywhere; all insults are made up."""
+    rng = np.random.default_rng(5)
+    lexicon = toxicity.Lexicon(((" ba ", 1.0), (" bab", 2.0), (" ca ", 3.0)), (" ba ca ", " ca ba ba ", " bab ca "))
+    for _ in range(200):
+        text = " " + " ".join(rng.choice(["ba", "bab", "baba", "ca", "da"], 30)) + " "
+        at = lambda phrase: [i for i in range(len(text)) if text.startswith(phrase, i)]
+        covered = {i for phrase in lexicon.exceptions for a in at(phrase) for i in range(a, a + len(phrase) - 1)}
+        want = [(i, t, w) for t, w in lexicon.terms for i in at(t) if i not in covered and (t[-1] == " " or text[i + len(t)] != " ")]
+        assert sorted(toxicity.term_places(text, lexicon)) == sorted(want)
+
+
+def test_time_follows_the_length_of_a_text():
+    lexicon = toxicity.Lexicon(((" trash ", 5.0),), (" trash can ",))
+    begun = time.process_time()
+    assert toxicity.score(b"a trash can " * 250_000, lexicon) < 0.5 < toxicity.score(b"trash " * 9, lexicon)
+    assert time.process_time() - begun < 10
+
+
 def test_quality_is_learned(labelled):
     docs, labels = labelled
     stats = quality.document_statistics(docs)
