@@ -83,6 +83,11 @@ def attack_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.attack_detection_delay(_ordered(spark, data_dir))
 
 
+def alert_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each alert threshold costs in false alarms and brings in attacks found and speed."""
+    return fleet.alert_threshold_tradeoff(_ordered(spark, data_dir))
+
+
 def fleet_attack_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour: devices under attack, new episodes, alerts and reports of the whole fleet."""
     ordered = _ordered(spark, data_dir)

@@ -113,12 +113,12 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.approx_feature_medians(mapped, _dense_features(mapped, feature_columns(f)))
 
 
-def clean_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None, saved_fit: str | None = None) -> DataFrame:
     """Cleaned, deduplicated training flows as (record_id, class_id, feature map).
 
     Writes the cleaned table and the dropped features with their reason."""
     f = _flows(spark, data_dir)
-    c = cleaned_flows(spark, f)
+    c = cleaned_flows(spark, f, saved_fit)
     out = output_dir(spark, "clean_flows", out_dir)
     dropped = ([(x, "sparse") for x in c.fit.dropped_sparse]
                + [(x, "low_variance") for x in c.fit.dropped_low_variance])

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 import numpy as np
 import pytest
@@ -13,9 +14,11 @@ from flowwatch.operators import cleaning, drift, fleet, model, monitor
 from flowwatch.operators.ordering import chunked
 from flowwatch.operators.sequences import sliding_windows
 from flowwatch.operators.training import init_params
+from flowwatch.plans import captures
 from flowwatch.plans.preparation import check_stored_training_set
 from flowwatch.plans.training import load_detector, params_table
 from flowwatch.sources.capture_files import _cells, ingest, parse_captures, read_capture_folder
+from flowwatch.sources.tables import feature_columns
 
 FILES = {
     "good": ["", '"label",rate,"note"', "BenignTraffic,1.5,x", 'DDoS-SYN_Flood,inf,"a, ""b"""', " \t", "Unknown,2", "BenignTraffic"],
@@ -98,6 +101,53 @@ def test_detection_delay(spark):
     assert got == [(1, "DDoS", 2, 4, 1, True, 2, 30.0), (2, "DDoS", 6, 6, 0, False, None, None)]
 
 
+def test_threshold_tradeoff_matches_a_plain_count(spark):
+    rng = random.Random(7)
+    log = [(d, 10 * i, rng.choice(["Normal", "Normal", "DDoS", "DDoS", "Botnet", None]), rng.choice(["Normal", "DDoS", "Botnet"]),
+            rng.choice([0.49, 0.5, 0.6999, 0.85, 0.8499, 0.95, 1.0])) for d in (1, 2) for i in range(80)]
+    got = {r["threshold_pct"]: tuple(r)[1:] for r in fleet.alert_threshold_tradeoff(monitor.order_detections(_detections(spark, log), 7), 7).collect()}
+    assert sorted(got) == list(range(50, 100, 5))
+    attacks, before = [], None
+    for row in log:
+        if row[2] in ("DDoS", "Botnet"):
+            if before is None or before[0] != row[0]:
+                attacks.append([])
+            attacks[-1].append(row)
+        before = row if row[2] in ("DDoS", "Botnet") else None
+    for pct, (alerts, false, n, detected, detected_pct, delay) in got.items():
+        alert = lambda r: r[3] != "Normal" and r[4] >= pct / 100
+        delays = [next(r[1] for r in a if alert(r)) - a[0][1] for a in attacks if any(map(alert, a))]
+        assert (alerts, false) == (sum(alert(r) and r[2] is not None for r in log), sum(alert(r) and r[2] == "Normal" for r in log))
+        assert (n, detected, detected_pct, delay) == (len(attacks), len(delays), pytest.approx(100 * len(delays) / len(attacks)), pytest.approx(np.mean(delays)))
+    none = fleet.alert_threshold_tradeoff(monitor.order_detections(_detections(spark, [(1, 1, None, "Normal", 0.5)])))
+    assert [tuple(r)[1:] for r in none.collect()] == [(0, 0, 0, 0, None, None)] * 10
+
+
+def test_new_flows_extend_the_stored_table(spark, sf01, tmp_path):
+    added = captures.extend_training_flows(spark, sf01, out_dir=str(tmp_path))
+    again = captures.extend_training_flows(spark, sf01, f"{tmp_path}/clean_flows", f"{tmp_path}/cleaning_fit", f"{tmp_path}/again")
+    kept = {r["feature"] for r in spark.read.parquet(f"{tmp_path}/cleaning_fit").where("kept").collect()}
+    rows = added.collect()
+    assert rows and again.count() == 0
+    assert all(set(r["features"]) == kept and np.isfinite(list(r["features"].values())).all() for r in rows)
+    table = spark.read.parquet(f"{tmp_path}/clean_flows").select("class_id", F.array_sort(F.map_entries("features")).alias("f"))
+    assert table.count() == table.distinct().count()
+    assert table.count() - len(rows) == spark.read.parquet(f"{tmp_path}/clean_flows").where("record_id IS NOT NULL").count()
+
+
+def test_verdicts_for_every_attack_type(spark, sf01, tmp_path):
+    """With untrained tensors: only what is counted matters here."""
+    features = feature_columns(spark.read.parquet(f"{sf01}/flow_records.parquet"))[:5]
+    params_table(spark, init_params(5)).write.parquet(f"{tmp_path}/checkpoint")
+    spark.createDataFrame(list(enumerate(features, 1)), "position int, feature string").write.parquet(f"{tmp_path}/feature_list")
+    spark.createDataFrame([(i, f, 0.0, 1.0) for i, f in enumerate(features, 1)], "position int, feature string, min double, range double").write.parquet(f"{tmp_path}/scaler")
+    got = captures.attack_type_verdicts(spark, sf01, str(tmp_path)).collect()
+    files = spark.read.parquet(f"{sf01}/flow_records.parquet").dropDuplicates(["record_id"]).groupBy("source_file").count().collect()
+    assert sum(r["windows"] for r in got) == sum(max(0, r["count"] - 9) for r in files)
+    assert all(r["normal_windows"] + r["ddos_windows"] + r["botnet_windows"] == r["windows"] >= r["alerts"] for r in got)
+    assert {"Other", "Normal", "DDoS", "Botnet"} == {r["class_name"] for r in got} and len({r["raw_label"] for r in got}) == len(got)
+
+
 def test_timeline_counts_an_episode_in_every_hour_it_touches(spark):
     hour = 3600
     log = [(1, 11 * hour - 60, None, "DDoS", 0.95), (1, 13 * hour, None, "DDoS", 0.5), (1, 13 * hour + 1, None, "Normal", 0.9)]
