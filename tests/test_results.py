@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flowwatch.operators import flows, sampling
+from flowwatch.operators import flows, reports, sampling
 from flowwatch.plans import detection, monitoring, preparation
 from flowwatch.sources.tables import read_table
 
@@ -113,3 +113,21 @@ def test_prompts_hold_what_the_analyst_needs(spark, data):
         profile = profiles.loc[label]
         assert all(part in text for part in (profile["description"], profile["impact"], profile["severity"], *profile["indicators"]))
         assert f"{label} alert" in text and "130 words" in text and text.count("%") >= 4
+
+
+def test_reports_fall_back_when_the_generator_fails(spark):
+    """A made-up generator that writes for DDoS, fails for Botnet, and returns nothing for unsure alerts."""
+    def generator(prompt):
+        if "Botnet alert" in prompt:
+            raise RuntimeError("no answer")
+        return "  " if "confidence 91.0%" in prompt else "\n Block the source. \n"
+
+    profiles = spark.createDataFrame([(c, "high", "d", "i", ["x"], ["act"], ["rec"]) for c in ("DDoS", "Botnet")],
+                                     "class_name string, severity string, description string, impact string, "
+                                     "indicators array<string>, actions array<string>, recommendations array<string>")
+    alerts = spark.createDataFrame([(1, 1, 10, "DDoS", 0.95), (1, 2, 11, "Botnet", 0.95), (1, 3, 12, "DDoS", 0.91)],
+                                   "device_id long, report_no long, detection_id long, label string, confidence double").selectExpr(
+        "*", "0.0D AS prob_normal", "confidence AS prob_ddos", "1 - confidence AS prob_botnet")
+    got = {r["report_no"]: (r["source"], r["report"]) for r in reports.generate_reports(alerts, profiles, generator).collect()}
+    playbook = {r["report_no"]: r["report"] for r in reports.playbook_reports(alerts.selectExpr("*", "true AS accepted"), profiles).collect()}
+    assert got == {1: ("generator", "Block the source."), 2: ("playbook", playbook[2]), 3: ("playbook", playbook[3])}
