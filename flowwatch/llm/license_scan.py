@@ -8,6 +8,8 @@ are chained into one covered span, so a notice is also found with words changed
 from __future__ import annotations
 
 import pkgutil
+from bisect import bisect_left
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import repeat
 
@@ -56,21 +58,33 @@ NOTICES = [
 WHOLE = {"apache": "apache", "bsd": "bsd", "cc0": "cc0", "gpl-2": "gpl", "gpl-3": "gpl", "isc": "isc", "lgpl-2": "lgpl",
          "lgpl-3": "lgpl", "mit": "mit", "mpl": "mpl", "unlicense": "unlicense", "zlib": "zlib"}
 
-# Words that make another licence of a notice: a span has the same ones as its notice.
-DECISIVE = "noncommercial sharealike noderivatives nc sa nd lesser affero"
+# Words that make another licence of a notice of up to so many words: a span has the same ones as
+# its notice. Whole licence texts are told apart by all their words.
+DECISIVE, BRIEF = "noncommercial sharealike noderivatives nc sa nd lesser affero", 60
 
 # Shortest run of words that counts as part of a notice, most text words between two runs of a
 # chain, and the share of a notice's words that a chain must hold.
 LEAST_RUN, MOST_GAP, LEAST_COVER = 3, 5, 0.75
 
 
+@dataclass(slots=True)
+class Chain:
+    """Runs from the text's words `first` to `end`; `held` words of a notice, the last one at `at`."""
+
+    first: int
+    end: int
+    at: int
+    held: int
+    goes_on: bool = False
+
+
 class NoticeAutomaton:
     """Suffix automaton of all phrases and notices, with what each state stands for."""
 
     def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]]):
         self.numbers: dict[bytes, int] = {}
         self.next, self.link, self.length = [{}], [-1], [0]
-        ends: list[dict[int, int]] = [{}]  # per state: last word of its run in each notice
+        self.ends: list[set[tuple[int, int]]] = [set()]  # notices and last words of each state's own run
         self.notices = [(label, [self.numbers.setdefault(w, len(self.numbers)) for w in folded_words(text.encode())])
                         for label, text in notices]
         named = [(label, [self.numbers.setdefault(w, len(self.numbers)) for w in folded_words(text.encode())])
@@ -79,14 +93,14 @@ class NoticeAutomaton:
         for t, (_, words) in enumerate([*self.notices, *named]):
             last = 0
             for i, w in enumerate(words):
-                last = self._add(last, w, ends)
+                last = self._add(last, w)
                 if t < len(self.notices):
-                    ends[last].setdefault(t, i)
+                    self.ends[last].add((t, i))
         by_length = sorted(range(1, len(self.next)), key=self.length.__getitem__)
         for s in reversed(by_length):  # a run's shorter endings stand wherever it stands
-            for t, i in ends[s].items():
-                ends[self.link[s]].setdefault(t, i)
-        self.ends = [sorted(x.items()) for x in ends]
+            if self.length[self.link[s]] >= LEAST_RUN:
+                self.ends[self.link[s]] |= self.ends[s]
+        self.places = [_by_notice(found) for found in self.ends]
         self.named: list[list[tuple[str, int]]] = [[] for _ in self.next]
         for label, words in named:
             s = 0
@@ -96,32 +110,31 @@ class NoticeAutomaton:
         for s in by_length:
             self.named[s] = self.named[s] + self.named[self.link[s]]
 
-    def _new(self, length: int, link: int, follow: dict, ends: list) -> int:
-        self.next.append(follow), self.length.append(length), self.link.append(link), ends.append({})
+    def _new(self, length: int, link: int, follow: dict) -> int:
+        self.next.append(follow), self.length.append(length), self.link.append(link), self.ends.append(set())
         return len(self.next) - 1
 
-    def _split(self, p: int, w: int, ends: list) -> int:
+    def _split(self, p: int, w: int) -> int:
         """The state of exactly the runs that p's longest run and w make; divides one if need be."""
         q = self.next[p][w]
         if self.length[q] == self.length[p] + 1:
             return q
-        new = self._new(self.length[p] + 1, self.link[q], dict(self.next[q]), ends)
-        ends[new] = dict(ends[q])
+        new = self._new(self.length[p] + 1, self.link[q], dict(self.next[q]))
         self.link[q] = new
         while p >= 0 and self.next[p].get(w) == q:
             self.next[p][w] = new
             p = self.link[p]
         return new
 
-    def _add(self, last: int, w: int, ends: list) -> int:
+    def _add(self, last: int, w: int) -> int:
         if w in self.next[last]:
-            return self._split(last, w, ends)
-        new, p = self._new(self.length[last] + 1, 0, {}, ends), last
+            return self._split(last, w)
+        new, p = self._new(self.length[last] + 1, 0, {}), last
         while p >= 0 and w not in self.next[p]:
             self.next[p][w] = new
             p = self.link[p]
         if p >= 0:
-            self.link[new] = self._split(p, w, ends)
+            self.link[new] = self._split(p, w)
         return new
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[str, int]], list[tuple[str, int, int, float]]]:
@@ -153,32 +166,82 @@ class NoticeAutomaton:
     def _chains(self, runs: list[tuple[int, int, int]], ids: np.ndarray) -> list[tuple[str, int, int, float]]:
         """Runs joined by notice wherever they go on in both the text and the notice.
 
-        Of notices that claim the same words, the one stays that holds most of them.
+        A run goes on at its next place behind what a chain holds. The chain also stays as it was, since a
+        chance run may have led it astray. Of notices that claim the same words, the one stays that
+        holds most of them.
         """
-        spans, going = [], {}
+        spans: list[tuple[int, str, int, int, float]] = []
+        going: dict[int, list[Chain]] = {}
 
-        def close(notice: int) -> None:
-            first, end, _, held = going.pop(notice)
+        def close(notice: int, chain: Chain) -> None:
             label, words = self.notices[notice]
-            if held >= LEAST_COVER * len(words) and self.decisive.intersection(ids[first:end].tolist()) == self.decisive.intersection(words):
-                spans.append((held, label, first, end - first, min(1.0, held / len(words))))
+            if chain.goes_on or chain.held < LEAST_COVER * len(words):
+                return
+            if len(words) > BRIEF or (self.decisive.intersection(ids[chain.first:chain.end].tolist())
+                                      == self.decisive.intersection(words)):
+                spans.append((chain.held, label, chain.first, chain.end - chain.first, min(1.0, chain.held / len(words))))
 
         for first, end, state in runs:
-            for notice, at in self.ends[state]:
-                before = going.get(notice)
-                if before and not (at > before[2] and first - before[1] <= MOST_GAP):
-                    close(notice)
-                    before = None
-                fresh = min(end - max(first, before[1]), at - before[2]) if before else end - first
-                going[notice] = (before[0], end, at, before[3] + fresh) if before else (first, end, at, fresh)
-        for notice in list(going):
-            close(notice)
-        best: list[tuple[str, int, int, float]] = []
-        for _, *span in sorted(spans, key=lambda s: (-s[0], -s[4], s[3], s[2], s[1])):
-            _, first, n, _ = span
-            if all(2 * (min(first + n, a + m) - max(first, a)) <= min(n, m) for _, a, m, _ in best):
-                best.append(tuple(span))
-        return sorted(best, key=lambda s: (s[1], s[2], s[0]))
+            for notice, places in self.places[state]:
+                before = going.get(notice, [])
+                near = [c for c in before if first - c.end <= MOST_GAP]
+                for chain in before:
+                    if first - chain.end > MOST_GAP:
+                        close(notice, chain)
+                grown = {places[0]: Chain(first, end, places[0], end - first)}
+                for chain in near:
+                    fresh = end - max(first, chain.end)
+                    at = places[min(bisect_left(places, chain.at + fresh), len(places) - 1)]
+                    held = chain.held + min(fresh, at - chain.at)
+                    if at > chain.at:
+                        chain.goes_on = True
+                        if at not in grown or held > grown[at].held:
+                            grown[at] = Chain(chain.first, end, at, held)
+                going[notice] = _worth_keeping(near, list(grown.values()))
+        for notice, chains in going.items():
+            for chain in chains:
+                close(notice, chain)
+        return _best_spans(spans)
+
+
+def _by_notice(found: set[tuple[int, int]]) -> list[tuple[int, list[int]]]:
+    """Each notice with all places in it, in order."""
+    places: dict[int, list[int]] = {}
+    for notice, at in sorted(found):
+        places.setdefault(notice, []).append(at)
+    return list(places.items())
+
+
+def _worth_keeping(old: list[Chain], new: list[Chain]) -> list[Chain]:
+    """Chains without those that another one beats in every respect."""
+    kept: list[Chain] = []
+    for c in sorted([*new, *old], key=lambda c: (-c.end, c.at, -c.held)):
+        if not any(k.first <= c.first and k.at <= c.at and k.held >= c.held for k in kept):
+            kept.append(c)
+    return kept
+
+
+def _best_spans(spans: list[tuple[int, str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """Spans as (label, first word, words, cover), without those that mostly lie in one that holds more."""
+    best: list[tuple[str, int, int, float]] = []
+    cluster: list[tuple[int, str, int, int, float]] = []
+
+    def settle() -> None:
+        chosen: list[tuple[str, int, int, float]] = []
+        for _, label, first, n, cover in sorted(cluster, key=lambda s: (-s[0], -s[4], s[3], s[2], s[1])):
+            if all(2 * (min(first + n, a + m) - max(first, a)) <= min(n, m) for _, a, m, _ in chosen):
+                chosen.append((label, first, n, cover))
+        best.extend(chosen)
+        cluster.clear()
+
+    end = 0
+    for span in sorted(spans, key=lambda s: s[2]):
+        if span[2] >= end:  # nothing before overlaps it
+            settle()
+        cluster.append(span)
+        end = max(end, span[2] + span[3])
+    settle()
+    return sorted(best, key=lambda s: (s[1], s[2], s[0]))
 
 
 @lru_cache(maxsize=2)

@@ -87,6 +87,38 @@ def test_changed_notice_is_covered():
     assert (label, first) == ("bsd", 1) and words >= 21 and 0.9 <= cover <= 1
 
 
+@pytest.mark.parametrize("name,label", license_scan.WHOLE.items())
+def test_edited_licence_texts_are_found(name, label):
+    words = (Path(license_scan.__file__).parent / "licenses" / f"{name}.txt").read_text().split()
+    for step, word in [(50, "changed"), (20, "changed"), (20, "the")]:
+        edited = [word if i % step == step - 1 else w for i, w in enumerate(words)]
+        n = len(_words(" ".join(edited)))
+        (found, first, length, cover), = license_scan.notice_automaton().scan(f"Before it. {' '.join(edited)}".encode())[2]
+        assert found == label and first <= 2 and length >= 0.97 * n and 0.93 <= cover < 1
+
+
+def test_spans_match_a_plain_search():
+    """Notices between words that no notice has: each span is where the notice stands, also when it is repeated."""
+    automaton, rng = license_scan.notice_automaton(), np.random.default_rng(4)
+    for _ in range(100):
+        text, want = [], []
+        for k in rng.integers(0, len(license_scan.NOTICES), 5):
+            text += ["filler"] * int(rng.integers(0, 9))
+            label, notice = license_scan.NOTICES[k]
+            want.append((label, len(text), len(_words(notice)), 1.0))
+            text += _words(notice)
+        assert automaton.scan(" ".join(text).encode())[2] == want
+
+
+def test_every_run_knows_all_its_places():
+    automaton = license_scan.NoticeAutomaton({}, [("x", "a b c a b c d a b c"), ("y", "b c d a b c a")])
+    for run, want in [("a b c", [(0, [2, 5, 9]), (1, [5])]), ("b c d", [(0, [6]), (1, [2])]), ("b c a", [(0, [3]), (1, [6])])]:
+        state = 0
+        for w in run.split():
+            state = automaton.next[state][automaton.numbers[w.encode()]]
+        assert automaton.places[state] == want
+
+
 def test_licences_are_told_apart():
     found = lambda text, *more: [s[0] for s in license_scan.notice_automaton(more).scan(text.encode())[2]]
     by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
