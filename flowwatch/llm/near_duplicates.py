@@ -30,6 +30,9 @@ PIVOTS = np.random.default_rng(SEED).integers(0, 2 ** 64, 16, dtype=np.uint64)
 COUNTED = 1 << 16
 # Neighbours in pivot order that are compared before a bucket turns to what is still unlinked.
 NEAR_STEPS = 32
+# Members of a bucket that are compared without dividing them, pairs that are compared at once, and
+# pivots that sift all of these before the others see the rest.
+COMPARED, BLOCK_PAIRS, FIRST_PIVOTS = 4096, 1 << 22, 4
 # Fingerprints that share a bucket before it is divided, and bucket rows per task.
 CROWDED, TASK_ROWS = 250_000, 2_000_000
 # Crowded buckets up to this number are sent to all tasks.
@@ -77,21 +80,28 @@ class _Groups:
             i = self.root[i]
         return i
 
-    def flatten(self) -> np.ndarray:
-        while (self.root[self.root] != self.root).any():
-            self.root = self.root[self.root]
-        return self.root
+    def roots(self, at: np.ndarray) -> np.ndarray:
+        root = self.root[at]
+        while (self.root[root] != root).any():
+            root = self.root[root]
+        self.root[at] = root
+        return root
 
     def join(self, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
-        """Joins pairs and returns those that were apart before."""
-        apart = self.flatten()[left] != self.root[right]
+        """Joins pairs and returns links that were needed for it."""
         new = []
-        for i, j in zip(left[apart].tolist(), right[apart].tolist()):
-            a, b = self.find(i), self.find(j)
-            if a != b:
-                self.root[max(a, b)] = min(a, b)
-                new.append((i, j))
-        return new
+        while True:
+            root = self.roots(left)
+            apart = root != self.roots(right)
+            if not apart.any():
+                return new
+            left, right = left[apart], right[apart]
+            one = np.unique(root[apart], return_index=True)[1]  # a link per group and pass
+            for i, j in zip(left[one].tolist(), right[one].tolist()):
+                a, b = self.find(i), self.find(j)
+                if a != b:
+                    self.root[max(a, b)] = min(a, b)
+                    new.append((i, j))
 
 
 def _close(prints: np.ndarray, table: np.ndarray, left, right, max_bits: int) -> np.ndarray:
@@ -101,6 +111,49 @@ def _close(prints: np.ndarray, table: np.ndarray, left, right, max_bits: int) ->
     return near
 
 
+def _blocks(bits: list[int], n: int) -> list[int]:
+    """The given bits, divided evenly into n masks."""
+    cuts = np.linspace(0, len(bits), n + 1).round().astype(int).tolist()
+    return [sum(1 << b for b in bits[i:j]) for i, j in zip(cuts, cuts[1:])]
+
+
+def _links_within(prints: np.ndarray, table: np.ndarray, groups: _Groups, members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Links that are still missing among members.
+
+    Many members are divided by each of `max_bits + 1` blocks of the bits in which they differ, as close
+    ones agree in a block. A part that holds over half of them is compared as it is.
+    """
+    if len(members) <= COMPARED:
+        return _links_by_table(prints, table, groups, members, max_bits)
+    links = []
+    differing = int(np.bitwise_or.reduce(prints[members] ^ prints[members[0]]))
+    for mask in _blocks([b for b in range(64) if differing >> b & 1], max_bits + 1):
+        keys = prints[members] & np.uint64(mask)
+        order = np.argsort(keys, kind="stable")
+        for part in np.split(members[order], np.flatnonzero(np.diff(keys[order])) + 1):
+            if len(part) > 1:
+                deeper = _links_within if 2 * len(part) <= len(members) else _links_by_table
+                links += deeper(prints, table, groups, part, max_bits)
+    return links
+
+
+def _links_by_table(prints: np.ndarray, table: np.ndarray, groups: _Groups, members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Compares whatever is outside the largest group with all members, a block of rows at a time."""
+    names, group, sizes = np.unique(groups.roots(members), return_inverse=True, return_counts=True)
+    outside = members[group != sizes.argmax()]
+    links, rows = [], BLOCK_PAIRS // len(members) + 1
+    for i in range(0, len(outside), rows):
+        some = outside[i:i + rows]
+        near = np.ones((len(some), len(members)), bool)
+        for pivot in range(FIRST_PIVOTS):
+            near &= np.abs(table[some, pivot][:, None] - table[members, pivot]) <= max_bits
+        left, right = np.nonzero(near)
+        left, right = some[left], members[right]
+        near = _close(prints, table, left, right, max_bits)
+        links += groups.join(left[near], right[near])
+    return links
+
+
 def bucket_links(bucket: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links between positions that connect all fingerprints of a bucket within the distance."""
     table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
@@ -118,25 +171,13 @@ def bucket_links(bucket: np.ndarray, prints: np.ndarray, max_bits: int) -> list[
             break
         near = _close(prints, table, left, right, max_bits)
         links += groups.join(left[near], right[near])
-    # Buckets with more to compare: whatever is outside the largest group meets the whole bucket.
+    # Buckets with more to compare.
     edges = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1, append=bucket[-1:] + 1))
     for b in np.unique(np.searchsorted(edges, left, "right") - 1):
-        members = np.arange(edges[b], edges[b + 1])
-        roots = groups.flatten()[members]
-        names, sizes = np.unique(roots, return_counts=True)
-        for i in members[roots != names[sizes.argmax()]]:
-            window = members[slice(*np.searchsorted(table[members, 0], [table[i, 0] - max_bits, table[i, 0] + max_bits + 1]))]
-            near = window[_close(prints, table, np.full(len(window), i), window, max_bits)]
-            links += groups.join(np.full(len(near), i), near)
+        links += _links_within(prints, table, groups, np.arange(edges[b], edges[b + 1]), max_bits)
     return [(int(order[i]), int(order[j])) for i, j in links]
 
 
-def _blocks(bits: list[int], n: int) -> list[int]:
-    """The given bits, divided evenly into n masks."""
-    cuts = np.linspace(0, len(bits), n + 1).round().astype(int).tolist()
-    return [sum(1 << b for b in bits[i:j]) for i, j in zip(cuts, cuts[1:])]
-
-
 def _masks(max_bits: int) -> list[tuple[int, list[int]]]:
     """For each pair of blocks the bits that both hold, and the same with each block of the other bits."""
     pairs = [x | y for x, y in combinations(_blocks(list(range(64)), max_bits + 2), 2)]

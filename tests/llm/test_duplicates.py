@@ -65,6 +65,26 @@ def test_dense_bucket_is_connected_like_all_pairs(monkeypatch, steps):
     assert len(links) < len(prints)
 
 
+@pytest.mark.parametrize("compared,pairs", [(4096, 1 << 22), (50, 999)])
+def test_links_of_a_crowded_bucket(monkeypatch, compared, pairs):
+    """Unrelated fingerprints, and a large group of close ones, fall into the same groups as by all pairs."""
+    monkeypatch.setattr(near_duplicates, "COMPARED", compared)
+    monkeypatch.setattr(near_duplicates, "BLOCK_PAIRS", pairs)
+    rng = np.random.default_rng(6)
+    far = rng.integers(0, 1 << 30, 1500, dtype=np.uint64)
+    close = np.full(1500, far[0])
+    for _ in range(6):
+        close ^= np.uint64(1) << rng.integers(0, 30, len(close), dtype=np.uint64)
+    prints = np.unique(np.concatenate([far, close]))
+    got, want = near_duplicates._Groups(len(prints)), near_duplicates._Groups(len(prints))
+    links = near_duplicates.bucket_links(np.zeros(len(prints), np.int64), prints, 3)
+    got.join(*np.array(links).T)
+    want.join(*np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 3))
+    every = np.arange(len(prints))
+    assert len(links) == len(prints) - len(np.unique(want.roots(every)))
+    assert (got.roots(every) == want.roots(every)).all()
+
+
 @pytest.mark.parametrize("crowded", [5, 10 ** 6])
 def test_crowded_buckets_lose_no_link(spark, monkeypatch, crowded):
     monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
