@@ -27,8 +27,9 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Pieces whose ids a Python worker remembers; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 600_000
+# Pieces whose ids a Python worker remembers, and their longest length; beyond so many the memory
+# starts afresh. Longer pieces are encoded blobs and the like, which hardly come again.
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 600_000, 64
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -65,9 +66,11 @@ class BytePairCodec(dict):
         self.cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if longest_first else None
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = self[piece] = array("I", self.merge(piece.encode())).tobytes()
+        ids = array("I", self.merge(piece.encode())).tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
     def merge(self, piece: bytes) -> list[int]:
