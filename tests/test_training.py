@@ -124,3 +124,10 @@ def test_training_goes_on_after_a_crash(spark, tmp_path):
     again = run("cut", max_epochs=5, resume=True)
     assert again.history == resumed.history
     assert run("cut", max_epochs=1).epoch == 1
+
+
+def test_checkpoint_holds_the_very_tensors_that_were_trained(spark, tmp_path):
+    _, _, df = _signal(spark, 100)
+    trained = jobs.fit(spark, df, df, 4, np.ones(3), str(tmp_path), max_epochs=1).params
+    stored = model.load_params(spark.read.parquet(f"{tmp_path}/checkpoint"))
+    assert all(np.array_equal(trained[k], stored[k]) for k in trained)
