@@ -91,3 +91,11 @@ def test_one_report_for_an_alert_that_is_written_twice(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
     assert reports.read_reports(spark, f"{tmp_path}/out").count() == 1
+
+
+def test_medians_are_exact_where_the_sketch_is_not(spark):
+    """More distinct values than the sketch keeps apart, in an order that has nothing to do with their size."""
+    n = 60_000
+    values = spark.range(n).select(F.lit("a").alias("g"), F.pow(F.pmod(F.col("id") * 7919, F.lit(n)).cast("double"), F.lit(2.0)).alias("v"))
+    got = quantiles.exact_quantiles(values, ["g"], "v", [0.5]).first()
+    assert got["n"] == n and got["q0"] == ((n // 2 - 1) ** 2 + (n // 2) ** 2) / 2
