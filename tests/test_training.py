@@ -131,3 +131,11 @@ def test_checkpoint_holds_the_very_tensors_that_were_trained(spark, tmp_path):
     trained = jobs.fit(spark, df, df, 4, np.ones(3), str(tmp_path), max_epochs=1).params
     stored = model.load_params(spark.read.parquet(f"{tmp_path}/checkpoint"))
     assert all(np.array_equal(trained[k], stored[k]) for k in trained)
+
+
+def test_later_steps_keep_the_precision_of_the_tensors():
+    p = {k: v.astype(np.float32) for k, v in training.init_params(4).items()}
+    x = np.random.default_rng(0).random((6, 10, 4))
+    _, g, _, _ = training.loss_and_grads(p, x, np.array([0, 1, 2, 1, 0, 2]), np.ones(3), None)
+    training.adam_step(p, g, {"t": np.array(5.0)}, 1e-3, 1e-4, 1.0)
+    assert {v.dtype for v in (*p.values(), *g.values())} == {np.dtype("float32")}
