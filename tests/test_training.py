@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowwatch.operators import model, sampling, training
+from flowwatch.operators.ordering import chunked
+from flowwatch.operators.sequences import sliding_windows
 from flowwatch.plans import training as jobs
 
 
@@ -82,6 +84,12 @@ def test_workers_are_averaged_by_their_rows(spark):
     assert all(np.allclose(got[k], total[k]) for k in start)
 
 
+def test_batches_are_spread_over_all_cores():
+    """489 batches on 12 cores are 41 for each, not 64 for eight of them; few batches stay together."""
+    assert [training.worker_count(n, 64, 12) for n in (0, 1, 64, 65, 489, 769)] == [0, 1, 1, 12, 12, 24]
+    assert training.worker_count(4, 1, 12) == 4
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 100, 1001])
 def test_shuffle_is_a_permutation(spark, n):
     rows = spark.range(n).select("id", sampling.permuted(F.col("id"), n, 42, 1).alias("a"), sampling.permuted(F.col("id"), n, 42, 2).alias("b")).collect()
@@ -139,3 +147,11 @@ def test_later_steps_keep_the_precision_of_the_tensors():
     _, g, _, _ = training.loss_and_grads(p, x, np.array([0, 1, 2, 1, 0, 2]), np.ones(3), None)
     training.adam_step(p, g, {"t": np.array(5.0)}, 1e-3, 1e-4, 1.0)
     assert {v.dtype for v in (*p.values(), *g.values())} == {np.dtype("float32")}
+
+
+def test_windows_are_made_by_as_many_tasks_as_asked_for(spark):
+    """However small the rows are, which would otherwise end up in one task."""
+    rows = chunked(spark.range(1, 2001).select(F.lit(1).alias("k"), F.col("id").alias("seq"), F.array(F.col("id").cast("double")).alias("v")), "k", 50, repartition=False)
+    windows = sliding_windows(rows, "k", "v", 50, tasks=6)
+    filled = windows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(filled) == 6 and sum(r["count"] for r in filled) == 1991
