@@ -155,3 +155,16 @@ def test_windows_are_made_by_as_many_tasks_as_asked_for(spark):
     windows = sliding_windows(rows, "k", "v", 50, tasks=6)
     filled = windows.groupBy(F.spark_partition_id()).count().collect()
     assert len(filled) == 6 and sum(r["count"] for r in filled) == 1991
+
+
+def test_packed_windows_train_like_nested_ones(spark):
+    """Bytes hold the very numbers, so that an epoch over them gives the same tensors."""
+    x, _, df = _signal(spark, 220)
+    packed = training.packed(df)
+    assert packed.schema["window"].dataType.simpleString() == "binary"
+    stored = {r["window_id"]: np.frombuffer(r["window"], np.float32) for r in packed.collect()}
+    assert all(np.array_equal(stored[i + 10], x[i].astype(np.float32).ravel()) for i in range(220))
+    start = {k: v.astype(np.float32) for k, v in training.init_params(4, seed=2).items()}
+    one, other = (training.train_round(w, start, np.ones(3), 1, lr=1e-2, batch_size=64, local_batches=2) for w in (df, packed))
+    assert other[1:] == pytest.approx(one[1:]) and all(np.allclose(one[0][k], other[0][k], atol=1e-6) for k in start)
+    assert training.evaluate(packed, start, np.ones(3)) == pytest.approx(training.evaluate(df, start, np.ones(3)))
