@@ -8,8 +8,10 @@ task that holds a whole device.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -152,40 +154,45 @@ def _clamp(c: Column) -> Column:
     return F.least(F.greatest(c, F.lit(0).cast("long")), F.lit(HEALTH_MAX).cast("long"))
 
 
-def _compose_chunk_prefix(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Health at the start of each chunk of one device, from the chunk maps in order.
-
-    A chunk map (a, lo, hi) sends a start value x to min(hi, max(lo, x + a)).
-    """
-    pdf = pdf.sort_values(CHUNK)
-    h = int(pdf["_dev_start"].iloc[0])
-    starts = []
-    for a, lo, hi in zip(pdf["a"].tolist(), pdf["lo"].tolist(), pdf["hi"].tolist()):
-        starts.append(h)
-        h = min(hi, max(lo, h + a))
-    return pd.DataFrame({DEVICE: pdf[DEVICE].to_numpy(), CHUNK: pdf[CHUNK].to_numpy(),
-                         "_start": np.asarray(starts, dtype="int64")})
-
-
-def _fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Clamp-and-add fold inside one chunk, from its start value.
-
-    Steps are clamp maps (see ``_compose_chunk_prefix``) and maps compose, so all prefixes come
-    from a scan that doubles its reach in every pass.
-    """
-    pdf = pdf.sort_values(SEQ)
-    add = pdf["_step"].to_numpy(dtype="int64").copy()
-    low, high = np.zeros_like(add), np.full_like(add, HEALTH_MAX)
-    reach = 1
-    while reach < len(add):
-        a, lo, hi = add[reach:], low[reach:], high[reach:]
-        joined = (add[:-reach] + a, np.clip(low[:-reach] + a, lo, hi), np.clip(high[:-reach] + a, lo, hi))
-        add[reach:], low[reach:], high[reach:] = joined
-        reach *= 2
-    out = np.clip(int(pdf["_start"].iloc[0]) + add, low, high)
-    return pd.DataFrame({DEVICE: pdf[DEVICE].to_numpy(), SEQ: pdf[SEQ].to_numpy(),
-                         "detection_id": pdf["detection_id"].to_numpy(),
-                         "_ts_us": pdf["_ts_us"].to_numpy(), "_tenths": out})
+def _chunk_starts(maps: DataFrame) -> DataFrame:
+    """Health at the start of each chunk (device, chunk, _start), from the chunk maps in order.
+
+    A chunk map (a, lo, hi) sends a start value x to min(hi, max(lo, x + a)). A device has few of them."""
+    listed = maps.groupBy(DEVICE).agg(F.array_sort(F.collect_list(F.struct(CHUNK, "a", "lo", "hi"))).alias("_maps"), F.max("_dev_start").alias("_h"))
+    none = F.array().cast(f"array<struct<{CHUNK}: bigint, _start: bigint>>")
+    starts = F.aggregate("_maps", F.struct(F.col("_h").alias("h"), none.alias("done")), lambda acc, m: F.struct(
+        F.least(m["hi"], F.greatest(m["lo"], acc["h"] + m["a"])).alias("h"),
+        F.concat(acc["done"], F.array(F.struct(m[CHUNK].alias(CHUNK), acc["h"].alias("_start")))).alias("done")))
+    return listed.select(DEVICE, F.inline(starts["done"]))
+
+
+def _fold_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clamp-and-add fold over the rows of many chunks in order, each from its start value.
+
+    Steps are clamp maps (see ``_chunk_starts``) and maps compose, so all prefixes come from a scan
+    that doubles its reach in every pass. The health after a chunk's first row is known: a map with
+    equal bounds, which nothing before it changes. So one scan serves all chunks of a batch."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        device, chunk, step, start = (batch.column(c).to_numpy() for c in (DEVICE, CHUNK, "_step", "_start"))
+        first = np.append(True, (device[1:] != device[:-1]) | (chunk[1:] != chunk[:-1]))
+        before = start[first]
+        # A chunk may go on from the batch before.
+        if last and last[:2] == (device[0], chunk[0]):
+            before[0] = last[2]
+        add, low, high = step.copy(), np.zeros_like(step), np.full_like(step, HEALTH_MAX)
+        low[first] = high[first] = np.clip(before + step[first], 0, HEALTH_MAX)
+        reach = 1
+        while reach < len(add):
+            a, lo, hi = add[reach:], low[reach:], high[reach:]
+            joined = (add[:-reach] + a, np.clip(low[:-reach] + a, lo, hi), np.clip(high[:-reach] + a, lo, hi))
+            add[reach:], low[reach:], high[reach:] = joined
+            reach *= 2
+        last = device[-1], chunk[-1], low[-1]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (DEVICE, SEQ, "detection_id", "_ts_us")), pa.array(low)],
+                                         names=[DEVICE, SEQ, "detection_id", "_ts_us", "_tenths"])
 
 
 def health_score(ordered: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -193,7 +200,7 @@ def health_score(ordered: DataFrame, start: DataFrame | None = None) -> DataFram
 
     Computed in integer tenths. Each chunk is reduced on the JVM to the composed clamp map
     (a, lo, hi); a device's few chunk maps are chained to give every chunk its start value; then
-    every chunk folds its own rows in parallel. `start` optionally gives a device's health in
+    the rows of all chunks are folded in parallel, many chunks at a time. `start` optionally gives a device's health in
     tenths before its first row (device_id, start_tenths), to continue an earlier run.
     """
     ship_package(ordered.sparkSession)
@@ -213,13 +220,12 @@ def health_score(ordered: DataFrame, start: DataFrame | None = None) -> DataFram
         maps = (maps.join(start.select(DEVICE, F.col("start_tenths").alias("_dev_start")),
                           DEVICE, "left")
                 .withColumn("_dev_start", F.coalesce("_dev_start", F.lit(HEALTH_START).cast("long"))))
-    starts = maps.groupBy(DEVICE).applyInPandas(
-        _compose_chunk_prefix, f"{DEVICE} long, {CHUNK} long, _start long")
-    rows = (steps.select(DEVICE, CHUNK, SEQ, "detection_id", "_step",
-                         F.unix_micros("flow_ts").alias("_ts_us"))
-            .join(starts, [DEVICE, CHUNK]))
-    folded = rows.groupBy(DEVICE, CHUNK).applyInPandas(
-        _fold_chunk, f"{DEVICE} long, {SEQ} long, detection_id long, _ts_us long, _tenths long")
+    number = lambda c: F.col(c).cast("long").alias(c)
+    rows = (steps.select(DEVICE, CHUNK, SEQ, "detection_id", "_step", F.unix_micros("flow_ts").alias("_ts_us"))
+            .join(_chunk_starts(maps), [DEVICE, CHUNK])
+            .select(*map(number, (DEVICE, CHUNK, SEQ, "detection_id", "_step", "_ts_us", "_start")))
+            .repartition(DEVICE, CHUNK).sortWithinPartitions(DEVICE, CHUNK, SEQ))
+    folded = rows.mapInArrow(_fold_steps, f"{DEVICE} long, {SEQ} long, detection_id long, _ts_us long, _tenths long")
     health = F.col("_tenths") / F.lit(10.0)
     return folded.select(DEVICE, SEQ, "detection_id",
                          F.timestamp_micros("_ts_us").alias("flow_ts"),

@@ -46,3 +46,22 @@ def test_late_rows_and_retries_give_the_result_of_the_whole_log(spark, tmp_path)
         for _ in range(2 if n == 2 else 1):
             status.merge_status_batch(spark, _log(spark, ids), folder, n, chunk_rows=4)
     assert _stored(spark, folder) == _whole(spark, range(64))
+
+
+def test_health_folds_many_short_and_long_devices_at_once(spark):
+    """Chunks that end within a batch or go on into the next one, against a plain loop. All rows are made up."""
+    labels = {(d, i): ["Normal", "DDoS", "Botnet", "Normal"][(i // 9 + d * i) % 4] for d in range(60) for i in range(1 + 40 * (d % 7 == 0) + d % 5)}
+    rows = [(d * 1000 + i, d, i, label, 0.9, 0.1, 0.8, 0.1, None) for (d, i), label in labels.items()]
+    log = spark.createDataFrame(rows, SCHEMA).withColumn("flow_ts", F.timestamp_seconds("s")).withColumn("received_at", F.col("flow_ts")).drop("s")
+    want, health = {}, {}
+    for d, i in sorted(labels):
+        health[d] = min(1000, max(0, health.get(d, 1000) + (4 if labels[d, i] == "Normal" else -15)))
+        want[d * 1000 + i] = health[d] / 10
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    try:
+        scored = monitor.health_score(monitor.order_detections(log, chunk_rows=12))
+        assert "FlatMapGroupsInPandas" not in scored._jdf.queryExecution().toString()
+        assert {r["detection_id"]: r["health"] for r in scored.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
