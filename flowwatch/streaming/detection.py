@@ -34,7 +34,13 @@ _NAMES = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
     """Output rows as a frame; fields a row does not set are None (not NaN)."""
-    return pd.DataFrame({n: pd.Series([r.get(n) for r in rows], dtype=object) for n in _NAMES})
+    cells = np.empty((len(rows), len(_NAMES)), dtype=object)
+    for i, row in enumerate(rows):
+        for j, name in enumerate(_NAMES):
+            cells[i, j] = row.get(name)
+    return pd.DataFrame(cells, columns=_NAMES)
+
+
 WINDOWS_SCHEMA = ("device_id long, flow_idx long, last_flow_id long, window array<array<double>>, "
                   "label string, flow_ts_us long")
 SCORES_SCHEMA = ("device_id long, flow_idx long, last_flow_id long, flow_ts_us long, label string, "

@@ -4,6 +4,7 @@ are cut into micro-batches, late rows and repeats are dropped, and state stays c
 import numpy as np
 import pandas as pd
 
+from flowwatch.streaming import detection, monitor
 from flowwatch.streaming.detection import window_device
 from flowwatch.streaming.monitor import monitor_device
 
@@ -94,3 +95,13 @@ def test_window_state_is_independent_of_cuts():
     assert whole[["flow_idx", "last_flow_id"]].equals(cut[["flow_idx", "last_flow_id"]])
     assert s1.get[3] == s2.get[3] == 1
     assert len(s1.get[4]) == 9
+
+
+def test_output_frames_are_made_in_one_piece(monkeypatch):
+    """Not field by field, which costs more than a device's rows; windows and unset fields stay as they are."""
+    monkeypatch.setattr(pd, "Series", None)
+    window = [[0.5, 1.0]] * 10
+    frame = detection._frame([dict(device_id=1, kind="window", window=window), dict(device_id=1, kind="late", late=2)])
+    assert frame["window"].tolist() == [window, None] and frame["late"].tolist() == [None, 2]
+    frame = monitor._frame([dict(device_id=1, seq=3), dict(device_id=1, accepted=True)])
+    assert frame["seq"].tolist() == [3, None] and frame["accepted"].tolist() == [None, True]
