@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flowwatch.functions.labels import strip_label
 from flowwatch.operators.cleaning import fill_missing
 from flowwatch.session import small_methods
+from flowwatch.sources import capture_files
 
 
 def test_labels_lose_the_same_characters_as_by_pattern(spark):
@@ -35,3 +36,13 @@ def test_small_methods_hold_only_inside(spark):
     with small_methods(spark):
         assert spark.conf.get(setting) == "8000"
     assert spark.conf.get(setting) == before
+
+
+def test_captured_flows_are_written_in_small_methods(spark, tmp_path, monkeypatch):
+    entered = []
+    monkeypatch.setattr(capture_files, "small_methods", lambda session: entered.append(session) or small_methods(session))
+    lines = spark.createDataFrame([("a.csv", 0, "rate,label,record_id,timestamp"), ("a.csv", 1, "2.5,BenignTraffic ,7,2026-03-01 00:00:00")],
+                                  "source_file string, line_no long, line string")
+    found = capture_files.ingest(lines, ["rate"], str(tmp_path)).collect()
+    assert [(r["record_id"], r["source_file"], r["class_id"]) for r in found] == [(7, "a.csv", 0)]
+    assert len(entered) == 1
